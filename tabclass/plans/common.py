@@ -54,7 +54,8 @@ def feature_vector(prefix: str = "") -> list:
 # check the Spark jobs.  Tables are views under their own names.
 
 
-def _sql_rating(col: str) -> str:
+def sql_rating(col: str) -> str:
+    """A rating text parsed like ``functions.parsing.parse_int``, in DuckDB."""
     return (
         f"CASE WHEN regexp_full_match(trim({col}), '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)') "
         f"THEN CAST(trunc(CAST(trim({col}) AS DOUBLE)) AS INTEGER) END"
@@ -81,7 +82,7 @@ PARSED_PLAYERS_SQL = (
     "SELECT player_id, fifa_version, fifa_update, ingested_at, "
     "split_part(player_positions, ',', 1) AS primary_position, "
     f"{_sql_class('split_part(player_positions, \',\', 1)')} AS label_position, "
-    + ", ".join(f"{_sql_rating(c)} AS {c}" for c in FEATURES)
+    + ", ".join(f"{sql_rating(c)} AS {c}" for c in FEATURES)
     + " FROM player_ratings"
 )
 
@@ -126,3 +127,27 @@ UNION ALL SELECT 'macro avg', avg(precision), avg(recall), avg(f1_score), CAST((
 UNION ALL SELECT 'weighted avg', sum(precision * support) / (SELECT n FROM n), sum(recall * support) / (SELECT n FROM n),
   sum(f1_score * support) / (SELECT n FROM n), CAST((SELECT n FROM n) AS BIGINT) FROM scores
 """
+
+
+def sql_columns(cols) -> str:
+    return ", ".join(cols)
+
+
+def sql_confusion(pairs: str, group_cols=(), count_col: str = "rows") -> str:
+    """Confusion counts with zero cells over a query with label_position and prediction."""
+    g = list(group_cols)
+    gsel = "".join(f"{c}, " for c in g)
+    gjoin = " AND ".join(f"a.{c} = b.{c}" for c in g) or "TRUE"
+    gcols_a = "".join(f"a.{c}, " for c in g)
+    gcnt = " AND ".join(f"n.{c} = a.{c}" for c in g)
+    cnt_join = (gcnt + " AND " if gcnt else "") + "n.t = a.c AND n.p = b.c"
+    return f"""
+WITH pairs AS ({pairs}),
+counted AS (SELECT {gsel}label_position AS t, prediction AS p FROM pairs
+            WHERE prediction IS NOT NULL AND label_position IS NOT NULL),
+n AS (SELECT {gsel}t, p, count(*) AS n FROM counted GROUP BY ALL),
+classes AS (SELECT DISTINCT {gsel}c FROM (SELECT {gsel}t AS c FROM counted UNION ALL SELECT {gsel}p FROM counted) AS u)
+SELECT {gcols_a}a.c AS label_position, b.c AS prediction, CAST(coalesce(n.n, 0) AS BIGINT) AS {count_col}
+FROM classes a JOIN classes b ON {gjoin}
+LEFT JOIN n ON {cnt_join}
+"""

@@ -13,7 +13,16 @@ from tabclass.operators.upsert import merge_batch, read_current
 from tabclass.sources.splits import write_table
 from tabclass.sources.tables import drop_columns, select_raw_ratings
 from tabclass.sources.workspace import work_path
-from tabclass.plans.common import FEATURES, KEY, LABEL, PREPARED_COLS, prepared_players, raw_players
+from tabclass.plans.common import (
+    FEATURES,
+    KEY,
+    LABEL,
+    PARSED_PLAYERS_SQL,
+    PREPARED_COLS,
+    PREPARED_PLAYERS_SQL,
+    prepared_players,
+    raw_players,
+)
 
 
 def prepare_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -138,3 +147,107 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
         merge_batch(spark, path, prepared.where(cond), KEY, "ingested_at", [*FEATURES, LABEL])
         lower = upper
     return read_current(spark, path).select(*KEY, "ingested_at", *FEATURES, LABEL)
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns.
+
+_RAW_RATINGS = ", ".join(presets.RAW_RATINGS)
+_FEATS = ", ".join(FEATURES)
+
+READ_RAW_PLAYERS_SQL = (
+    f"SELECT player_id, fifa_version, fifa_update, player_positions, {_RAW_RATINGS} FROM player_ratings"
+)
+
+DROP_UNUSED_RATINGS_SQL = (
+    f"SELECT * EXCLUDE ({', '.join(presets.GOALKEEPING + presets.NON_DISCRIMINATIVE)}) FROM player_ratings"
+)
+
+PRIMARY_POSITION_SQL = (
+    "SELECT player_id, fifa_version, fifa_update, split_part(player_positions, ',', 1) AS primary_position "
+    "FROM player_ratings"
+)
+
+EXCLUDE_GOALKEEPERS_SQL = (
+    "SELECT player_id, fifa_version, fifa_update, player_positions, "
+    "split_part(player_positions, ',', 1) AS primary_position FROM player_ratings "
+    "WHERE player_positions IS NOT NULL AND split_part(player_positions, ',', 1) <> 'GK'"
+)
+
+POSITION_CLASS_SQL = (
+    "SELECT player_id, fifa_version, fifa_update, primary_position, label_position "
+    f"FROM ({PARSED_PLAYERS_SQL}) AS parsed"
+)
+
+CAST_RATINGS_SQL = f"SELECT player_id, fifa_version, fifa_update, {_FEATS} FROM ({PARSED_PLAYERS_SQL}) AS parsed"
+
+PREPARE_PLAYERS_SQL = PREPARED_PLAYERS_SQL
+
+_BAD_LIST = "list_filter([" + ", ".join(f"CASE WHEN {c} IS NULL THEN '{c}' END" for c in FEATURES) + "], lambda x: x IS NOT NULL)"
+
+REJECTED_PLAYER_ROWS_SQL = f"""
+SELECT player_id, fifa_version, fifa_update, ingested_at, reason,
+       CASE WHEN reason = 'bad_rating' THEN {_BAD_LIST} ELSE CAST([] AS VARCHAR[]) END AS bad_columns
+FROM (
+  SELECT *, CASE
+      WHEN primary_position IS NULL THEN 'no_position'
+      WHEN primary_position = 'GK' THEN 'goalkeeper'
+      WHEN label_position = 'Undefined' THEN 'unmapped_position'
+      WHEN {' OR '.join(f'{c} IS NULL' for c in FEATURES)} THEN 'bad_rating'
+    END AS reason
+  FROM ({PARSED_PLAYERS_SQL}) AS parsed) AS r
+WHERE reason IS NOT NULL
+"""
+
+CLEANING_STAGE_COUNTS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS raw_rows,
+  CAST(count(*) FILTER (WHERE primary_position IS NOT NULL AND primary_position <> 'GK') AS BIGINT) AS positioned_rows,
+  CAST(count(*) FILTER (WHERE label_position <> 'Undefined') AS BIGINT) AS mapped_rows,
+  CAST(count(*) FILTER (WHERE label_position <> 'Undefined' AND {' AND '.join(f'{c} IS NOT NULL' for c in FEATURES)})
+       AS BIGINT) AS prepared_rows
+FROM ({PARSED_PLAYERS_SQL}) AS parsed
+"""
+
+FILTER_CLASS_SQL = f"SELECT * FROM ({PREPARED_PLAYERS_SQL}) AS p WHERE label_position = 'Forward'"
+
+CLASS_COUNTS_SQL = f"""
+SELECT label_position, false AS is_total, CAST(count(*) AS BIGINT) AS rows
+FROM ({PREPARED_PLAYERS_SQL}) AS p GROUP BY label_position
+UNION ALL
+SELECT NULL, true, CAST(count(*) AS BIGINT) FROM ({PREPARED_PLAYERS_SQL}) AS p
+"""
+
+DISTINCT_CLASSES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY label_position) AS INTEGER) AS position, label_position
+FROM (SELECT DISTINCT label_position FROM ({PREPARED_PLAYERS_SQL}) AS p) AS d
+"""
+
+_ORDER_ALL = f"player_id, fifa_version, fifa_update, {_FEATS}, label_position"
+
+PREVIEW_PREPARED_ROWS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {_ORDER_ALL}) AS INTEGER) AS position, *
+FROM (SELECT * FROM ({PREPARED_PLAYERS_SQL}) AS p ORDER BY {_ORDER_ALL} LIMIT 10) AS top
+"""
+
+CLASS_EXAMPLES_SQL = f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (PARTITION BY label_position ORDER BY {_ORDER_ALL}) AS rn
+  FROM ({PREPARED_PLAYERS_SQL}) AS p) AS r
+WHERE rn = 1
+"""
+
+FEATURE_ARRAYS_SQL = (
+    f"SELECT player_id, fifa_version, fifa_update, [{_FEATS}] AS features, label_position "
+    f"FROM ({PREPARED_PLAYERS_SQL}) AS p"
+)
+
+UPSERT_PREPARED_PLAYERS_SQL = f"""
+SELECT player_id, fifa_version, fifa_update, ingested_at, {_FEATS}, label_position FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY player_id, fifa_version, fifa_update
+    ORDER BY ingested_at DESC, {_FEATS}, label_position) AS rn
+  FROM ({PARSED_PLAYERS_SQL}) AS parsed
+  WHERE primary_position IS NOT NULL AND label_position <> 'Undefined'
+    AND {' AND '.join(f'{c} IS NOT NULL' for c in FEATURES)}) AS r
+WHERE rn = 1
+"""

@@ -14,6 +14,10 @@ from tabclass.sources.splits import read_splits, write_splits
 from tabclass.sources.splits import write_table
 from tabclass.sources.workspace import work_path
 from tabclass.plans.common import (
+    PREPARED_PLAYERS_SQL,
+    SPLIT_PLAYERS_SQL,
+    SQL_ROW_KEY,
+    sql_hash,
     FEATURES,
     KEY,
     LABEL,
@@ -108,3 +112,66 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(F.col("_same_player").isNotNull()).alias("same_player"),
         F.count_if(F.col("_same_ratings").isNotNull()).alias("same_ratings"),
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns.
+
+_FEATS = ", ".join(FEATURES)
+
+BERNOULLI_SAMPLE_SQL = (
+    f"SELECT * FROM ({PREPARED_PLAYERS_SQL}) AS p "
+    f"WHERE {sql_hash('sample', SQL_ROW_KEY)} < {int(0.1 * 2**32)}"
+)
+
+
+def _balanced_sql(n: int) -> str:
+    return f"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY label_position ORDER BY {sql_hash('bal', SQL_ROW_KEY)}, {_FEATS}) AS rn
+  FROM ({PREPARED_PLAYERS_SQL}) AS p) AS r
+WHERE rn <= {n}
+"""
+
+
+UNDERSAMPLE_PLAYERS_SQL = _balanced_sql(presets.BALANCE_ROWS)
+
+WRITE_TRAIN_TEST_SPLITS_SQL = SPLIT_PLAYERS_SQL
+
+LOAD_SPLIT_SIZES_SQL = (
+    f"SELECT split, label_position, CAST(count(*) AS BIGINT) AS rows FROM ({SPLIT_PLAYERS_SQL}) AS s "
+    "GROUP BY split, label_position"
+)
+
+_PLAYER_KEY = "CAST(player_id AS VARCHAR)"
+
+ENTITY_TRAIN_TEST_SPLIT_SQL = (
+    f"SELECT *, CASE WHEN {sql_hash('24', _PLAYER_KEY)} % 100 < 67 THEN 'train' ELSE 'test' END AS split "
+    f"FROM ({PREPARED_PLAYERS_SQL}) AS p"
+)
+
+TEST_SPLIT_LABELS_SQL = (
+    f"SELECT player_id, fifa_version, fifa_update, label_position FROM ({SPLIT_PLAYERS_SQL}) AS s "
+    "WHERE split = 'test'"
+)
+
+LABEL_INDEX_SQL = f"""
+SELECT label_position, train_rows,
+       CAST(row_number() OVER (ORDER BY train_rows DESC, label_position) - 1 AS DOUBLE) AS label_index
+FROM (SELECT label_position, CAST(count(*) AS BIGINT) AS train_rows
+      FROM ({SPLIT_PLAYERS_SQL}) AS s WHERE split = 'train' GROUP BY label_position) AS c
+"""
+
+SPLIT_LEAKAGE_CHECK_SQL = f"""
+WITH s AS ({SPLIT_PLAYERS_SQL}),
+train AS (SELECT * FROM s WHERE split = 'train'),
+test AS (SELECT * FROM s WHERE split = 'test'),
+players AS (SELECT DISTINCT player_id, true AS same_p FROM train),
+ratings AS (SELECT DISTINCT {_FEATS}, true AS same_r FROM train)
+SELECT label_position, CAST(count(*) AS BIGINT) AS test_rows,
+  CAST(count(same_p) AS BIGINT) AS same_player,
+  CAST(count(same_r) AS BIGINT) AS same_ratings
+FROM test LEFT JOIN players USING (player_id) LEFT JOIN ratings USING ({_FEATS})
+GROUP BY label_position
+"""

@@ -50,3 +50,41 @@ def undersample_documents_by_language(spark: SparkSession, data_dir: str) -> Dat
     return undersample(docs, "lang", ["doc_id"], n=None, salt=presets.BALANCE_SALT, order_cols=["doc_id"]).select(
         "doc_id", "lang"
     )
+
+
+# ---------------------------------------------------------------------------
+# Reference SQL (DuckDB) stating what each job returns.
+
+KNN_CLASSIFY_EMBEDDINGS_SQL = """
+WITH clean AS (
+  SELECT vec_id, label, embedding, len(embedding) AS n FROM embeddings
+  WHERE label IS NOT NULL AND embedding IS NOT NULL
+    AND len(list_filter(embedding, lambda x: x IS NULL OR isnan(x))) = 0),
+mode AS (SELECT n FROM clean GROUP BY n ORDER BY count(*) DESC, n DESC LIMIT 1),
+v AS (
+  SELECT clean.*, CAST('0x' || substr(md5('24:' || CAST(vec_id AS VARCHAR)), 1, 8) AS BIGINT) % 100 >= 67 AS is_test
+  FROM clean JOIN mode USING (n)),
+pairs AS (
+  SELECT q.vec_id AS qid, q.label AS qlabel, t.vec_id AS tid, t.label AS tlabel,
+    list_sum(list_transform(range(1, q.n + 1),
+      lambda i: (CAST(q.embedding[i] AS DOUBLE) - CAST(t.embedding[i] AS DOUBLE))
+         * (CAST(q.embedding[i] AS DOUBLE) - CAST(t.embedding[i] AS DOUBLE)))) AS d
+  FROM v q JOIN v t ON q.is_test AND NOT t.is_test),
+ranked AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY qid ORDER BY d, tid) AS rn FROM pairs) AS r
+  WHERE rn <= 3),
+votes AS (SELECT qid, qlabel, tlabel, count(*) AS c FROM ranked GROUP BY qid, qlabel, tlabel)
+SELECT qid AS vec_id, qlabel AS label, tlabel AS prediction FROM (
+  SELECT *, row_number() OVER (PARTITION BY qid ORDER BY c DESC, tlabel) AS rn FROM votes) AS x
+WHERE rn = 1
+"""
+
+UNDERSAMPLE_DOCUMENTS_BY_LANGUAGE_SQL = """
+WITH d AS (SELECT doc_id, lang FROM documents WHERE lang IS NOT NULL),
+n AS (SELECT min(c) AS n FROM (SELECT lang, count(*) AS c FROM d GROUP BY lang) AS g)
+SELECT doc_id, lang FROM (
+  SELECT doc_id, lang, row_number() OVER (
+    PARTITION BY lang ORDER BY CAST('0x' || substr(md5('bal:' || CAST(doc_id AS VARCHAR)), 1, 8) AS BIGINT), doc_id
+  ) AS rn FROM d) AS r
+WHERE rn <= (SELECT n FROM n)
+"""
