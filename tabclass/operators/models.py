@@ -11,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
@@ -85,7 +86,13 @@ def fit_classifier(
     rows = train.select(*key_cols, *feature_cols, label_col).where(F.col(label_col).isNotNull())
     if key_cols:
         rows = stable_layout(rows, key_cols, [*feature_cols, label_col])
-    pipeline = Pipeline(stages=[indexer, assembler, estimator]).fit(rows)
+    # The label index, the split candidates and the trees each pass over the
+    # rows; keep them so the input is computed once.
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        pipeline = Pipeline(stages=[indexer, assembler, estimator]).fit(rows)
+    finally:
+        rows.unpersist()
     labels = list(pipeline.stages[0].labels)
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"{len(labels)} classes exceed the supported {MAX_CLASSES}")

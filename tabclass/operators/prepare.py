@@ -59,48 +59,111 @@ def class_label(spec: PrepareSpec = FOOTBALL) -> Column:
     return map_categories(first_token(spec.list_col, spec.sep), spec.mapping, spec.default_label)
 
 
-def cast_features(df: DataFrame, feature_cols: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+def cast_features(
+    df: DataFrame, feature_cols: Sequence[str], keep: Sequence[str] = (), min_partitions: int | None = None
+) -> DataFrame:
     """``keep`` columns plus each feature parsed to int (null when unusable); no row is removed."""
     require_columns(df, [*keep, *feature_cols])
-    return df.select(*[F.col(c) for c in keep], *[parse_int(c).alias(c) for c in feature_cols])
+    base = spread(df.select(*dict.fromkeys([*keep, *feature_cols])), min_partitions)
+    return base.select(*[F.col(c) for c in keep], *[parse_int(c).alias(c) for c in feature_cols])
+
+
+def _token(spec: PrepareSpec) -> Column:
+    return first_token(spec.list_col, spec.sep)
+
+
+def spread(df: DataFrame, min_partitions: int | None) -> DataFrame:
+    """Round-robin ``df`` over ``min_partitions`` tasks when its scan yields fewer.
+
+    A table stored as one large file or row group is read by one task; the
+    parsing that follows is CPU-bound, so such a scan is spread first.  A
+    scan that already has enough splits (the normal case for large tables)
+    is left alone and no shuffle is added.
+    """
+    if not min_partitions or df.isStreaming:
+        return df
+    if df.rdd.getNumPartitions() >= min_partitions:
+        return df
+    return df.repartition(min_partitions)
+
+
+def parsed_rows(
+    df: DataFrame,
+    spec: PrepareSpec = FOOTBALL,
+    extra_cols: Sequence[str] = (),
+    min_partitions: int | None = None,
+) -> DataFrame:
+    """Key, extra columns, the list, its first token (``_token``), its class
+    (``_label``) and every feature parsed, each computed once per row.
+
+    Later filters only test these columns.  The task-id column is
+    nondeterministic; filters that also test it (see ``_pinned``) cannot be
+    pushed below this projection, so the parsing stays after a ``spread``
+    shuffle and runs once per row.
+    """
+    needed = [*spec.key_cols, *extra_cols, spec.list_col, *spec.feature_cols]
+    require_columns(df, needed, "raw rating rows")
+    base = spread(df.select(*dict.fromkeys(needed)), min_partitions)
+    token = _token(spec)
+    return base.select(
+        *[F.col(c) for c in dict.fromkeys([*spec.key_cols, *extra_cols])],
+        F.col(spec.list_col),
+        token.alias("_token"),
+        map_categories(token, spec.mapping, spec.default_label).alias("_label"),
+        *[parse_int(c).alias(c) for c in spec.feature_cols],
+        F.spark_partition_id().alias("_task"),
+    )
+
+
+def _pinned() -> Column:
+    """Always true; referencing the task id keeps a filter above the parsing projection."""
+    return F.col("_task") >= 0
 
 
 def _positioned(spec: PrepareSpec) -> Column:
-    token = first_token(spec.list_col, spec.sep)
-    return token.isNotNull() & ~token.isin(*spec.excluded)
+    return F.col("_token").isNotNull() & ~F.col("_token").isin(*spec.excluded)
 
 
 def _mapped(spec: PrepareSpec) -> Column:
-    token = first_token(spec.list_col, spec.sep)
-    return token.isin(*spec.codes())
+    return F.col("_token").isin(*spec.codes())
 
 
 def _features_ok(spec: PrepareSpec) -> Column:
     cond = F.lit(True)
     for c in spec.feature_cols:
-        cond = cond & parse_int(c).isNotNull()
+        cond = cond & F.col(c).isNotNull()
     return cond
 
 
-def prepare(df: DataFrame, spec: PrepareSpec = FOOTBALL, extra_cols: Sequence[str] = ()) -> DataFrame:
+def prepare(
+    df: DataFrame,
+    spec: PrepareSpec = FOOTBALL,
+    extra_cols: Sequence[str] = (),
+    min_partitions: int | None = None,
+) -> DataFrame:
     """The prepared table: key, ``extra_cols``, integer features, label.
 
     Fails when the position list or a feature column is missing.  Repeated
-    input rows stay repeated.
+    input rows stay repeated.  Only the needed columns are read; see
+    ``spread`` for ``min_partitions``.
     """
-    require_columns(df, [*spec.key_cols, spec.list_col, *spec.feature_cols, *extra_cols], "raw rating rows")
-    keep = _positioned(spec) & _features_ok(spec)
+    rows = parsed_rows(df, spec, extra_cols, min_partitions)
+    keep = _pinned() & _positioned(spec) & _features_ok(spec)
     if not spec.keep_unmapped:
         keep = keep & _mapped(spec)
-    return df.where(keep).select(
-        *[F.col(c) for c in spec.key_cols],
-        *[F.col(c) for c in extra_cols],
-        *[parse_int(c).alias(c) for c in spec.feature_cols],
-        class_label(spec).alias(spec.label_col),
+    return rows.where(keep).select(
+        *[F.col(c) for c in dict.fromkeys([*spec.key_cols, *extra_cols])],
+        *[F.col(c) for c in spec.feature_cols],
+        F.col("_label").alias(spec.label_col),
     )
 
 
-def rejected_rows(df: DataFrame, spec: PrepareSpec = FOOTBALL, extra_cols: Sequence[str] = ()) -> DataFrame:
+def rejected_rows(
+    df: DataFrame,
+    spec: PrepareSpec = FOOTBALL,
+    extra_cols: Sequence[str] = (),
+    min_partitions: int | None = None,
+) -> DataFrame:
     """Every row ``prepare`` removes, with the first reason it fails.
 
     Reasons in order: ``no_position``, ``goalkeeper`` (an excluded code),
@@ -108,26 +171,24 @@ def rejected_rows(df: DataFrame, spec: PrepareSpec = FOOTBALL, extra_cols: Seque
     features in feature order and is empty for other reasons.  Rejected plus
     prepared rows give all input rows.
     """
-    require_columns(df, [*spec.key_cols, spec.list_col, *spec.feature_cols, *extra_cols], "raw rating rows")
-    token = first_token(spec.list_col, spec.sep)
+    rows = parsed_rows(df, spec, extra_cols, min_partitions)
     reason = (
         F.when(F.col(spec.list_col).isNull(), F.lit("no_position"))
-        .when(token.isin(*spec.excluded), F.lit("goalkeeper"))
+        .when(F.col("_token").isin(*spec.excluded), F.lit("goalkeeper"))
     )
     if not spec.keep_unmapped:
-        reason = reason.when(~token.isin(*spec.codes()), F.lit("unmapped_position"))
+        reason = reason.when(~_mapped(spec), F.lit("unmapped_position"))
     reason = reason.when(~_features_ok(spec), F.lit("bad_rating"))
     failing = F.filter(
-        F.array(*[F.when(parse_int(c).isNull(), F.lit(c)) for c in spec.feature_cols]),
+        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in spec.feature_cols]),
         lambda x: x.isNotNull(),
     )
     return (
-        df.select(*[F.col(c) for c in spec.key_cols], *[F.col(c) for c in extra_cols],
-                  reason.alias("reason"), failing.alias("_failing"))
-        .where(F.col("reason").isNotNull())
+        rows.select(*[F.col(c) for c in dict.fromkeys([*spec.key_cols, *extra_cols])],
+                    reason.alias("reason"), failing.alias("_failing"), "_task")
+        .where(F.col("reason").isNotNull() & _pinned())
         .select(
-            *spec.key_cols,
-            *extra_cols,
+            *dict.fromkeys([*spec.key_cols, *extra_cols]),
             "reason",
             F.when(F.col("reason") == "bad_rating", F.col("_failing"))
             .otherwise(F.array().cast("array<string>"))
@@ -136,13 +197,13 @@ def rejected_rows(df: DataFrame, spec: PrepareSpec = FOOTBALL, extra_cols: Seque
     )
 
 
-def stage_counts(df: DataFrame, spec: PrepareSpec = FOOTBALL) -> DataFrame:
+def stage_counts(df: DataFrame, spec: PrepareSpec = FOOTBALL, min_partitions: int | None = None) -> DataFrame:
     """Rows surviving each cleaning stage, in one pass over the input."""
-    require_columns(df, [spec.list_col, *spec.feature_cols], "raw rating rows")
+    rows = parsed_rows(df, spec, (), min_partitions)
     positioned = _positioned(spec)
     mapped = positioned & _mapped(spec)
     prepared = mapped & _features_ok(spec)
-    return df.agg(
+    return rows.agg(
         F.count(F.lit(1)).alias("raw_rows"),
         F.count_if(positioned).alias("positioned_rows"),
         F.count_if(mapped).alias("mapped_rows"),
@@ -150,16 +211,8 @@ def stage_counts(df: DataFrame, spec: PrepareSpec = FOOTBALL) -> DataFrame:
     )
 
 
-def bad_feature_names(feature_cols: Sequence[str]) -> Column:
-    """Names of the features whose text does not parse, in feature order."""
-    return F.filter(
-        F.array(*[F.when(parse_int(c).isNull(), F.lit(c)) for c in feature_cols]),
-        lambda x: x.isNotNull(),
-    )
-
-
 def parse_feature_rows(
-    df: DataFrame, feature_cols: Sequence[str], keep: Sequence[str]
+    df: DataFrame, feature_cols: Sequence[str], keep: Sequence[str], min_partitions: int | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Split unlabelled rows into usable rows (features as int) and rejected rows.
 
@@ -167,11 +220,19 @@ def parse_feature_rows(
     in ``bad_columns``.
     """
     require_columns(df, [*keep, *feature_cols])
-    usable = df.where(_features_ok(PrepareSpec(feature_cols=tuple(feature_cols)))).select(
-        *[F.col(c) for c in keep], *[parse_int(c).alias(c) for c in feature_cols]
+    base = spread(df.select(*dict.fromkeys([*keep, *feature_cols])), min_partitions)
+    parsed = base.select(
+        *[F.col(c) for c in keep],
+        *[parse_int(c).alias(c) for c in feature_cols],
+        F.spark_partition_id().alias("_task"),
     )
-    rejected = (
-        df.select(*[F.col(c) for c in keep], bad_feature_names(feature_cols).alias("bad_columns"))
-        .where(F.size("bad_columns") > 0)
+    complete = F.lit(True)
+    for c in feature_cols:
+        complete = complete & F.col(c).isNotNull()
+    usable = parsed.where(complete & _pinned()).select(*keep, *feature_cols)
+    failing = F.filter(
+        F.array(*[F.when(F.col(c).isNull(), F.lit(c)) for c in feature_cols]),
+        lambda x: x.isNotNull(),
     )
+    rejected = parsed.where(~complete & _pinned()).select(*keep, failing.alias("bad_columns"))
     return usable, rejected

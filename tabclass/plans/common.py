@@ -9,6 +9,7 @@ from tabclass import presets
 from tabclass.operators.prepare import FOOTBALL, prepare
 from tabclass.operators.sampling import train_test, undersample, with_split
 from tabclass.sources.tables import read_table
+from tabclass.sources.workspace import checkpoint_root
 
 KEY = list(presets.KEY_COLS)
 FEATURES = list(presets.FEATURES)
@@ -24,9 +25,21 @@ def raw_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "player_ratings")
 
 
-def prepared_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Prepared rows: key, 27 integer features, position class."""
-    return prepare(raw_players(spark, data_dir), FOOTBALL)
+def prepared_players(spark: SparkSession, data_dir: str, stored: bool = False) -> DataFrame:
+    """Prepared rows: key, 27 integer features, position class.
+
+    With ``stored`` the rows are computed once and kept as a reliable
+    checkpoint, for jobs that read them several times.
+    """
+    parallel = spark.sparkContext.defaultParallelism
+    prepared = prepare(raw_players(spark, data_dir), FOOTBALL, min_partitions=parallel)
+    return materialize(prepared) if stored else prepared
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and keep it in the checkpoint directory, cutting its lineage."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def split_players(df: DataFrame) -> DataFrame:

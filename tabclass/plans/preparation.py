@@ -20,6 +20,7 @@ from tabclass.plans.common import (
     PARSED_PLAYERS_SQL,
     PREPARED_COLS,
     PREPARED_PLAYERS_SQL,
+    materialize,
     prepared_players,
     raw_players,
 )
@@ -66,19 +67,22 @@ def position_class(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 27 feature ratings parsed to int, null for unusable text; no row removed."""
-    return cast_features(raw_players(spark, data_dir), FEATURES, keep=KEY)
+    parallel = spark.sparkContext.defaultParallelism
+    return cast_features(raw_players(spark, data_dir), FEATURES, keep=KEY, min_partitions=parallel)
 
 
 def rejected_player_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows preparation removes with the first failing reason, stored as a quarantine table."""
-    rejected = rejected_rows(raw_players(spark, data_dir), FOOTBALL, extra_cols=["ingested_at"])
+    parallel = spark.sparkContext.defaultParallelism
+    rejected = rejected_rows(raw_players(spark, data_dir), FOOTBALL, extra_cols=["ingested_at"], min_partitions=parallel)
     path = write_table(rejected, work_path(spark, "rejected_player_rows", unique=True))
     return spark.read.parquet(path).select(*KEY, "ingested_at", "reason", "bad_columns")
 
 
 def cleaning_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows surviving each cleaning stage, counted in one pass."""
-    return stage_counts(raw_players(spark, data_dir), FOOTBALL)
+    parallel = spark.sparkContext.defaultParallelism
+    return stage_counts(raw_players(spark, data_dir), FOOTBALL, min_partitions=parallel)
 
 
 def filter_class(spark: SparkSession, data_dir: str, label: str = "Forward") -> DataFrame:
@@ -132,7 +136,8 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
     preparation never replace anything.  Returns the final snapshot.
     """
     raw = raw_players(spark, data_dir)
-    prepared = prepare(raw, FOOTBALL, extra_cols=["ingested_at"])
+    parallel = spark.sparkContext.defaultParallelism
+    prepared = materialize(prepare(raw, FOOTBALL, extra_cols=["ingested_at"], min_partitions=parallel))
     micros = F.unix_micros(F.col("ingested_at"))
     probs = [i / batches for i in range(1, batches)]
     cuts = raw.select(micros.cast("double").alias("t")).approxQuantile("t", probs, 0.001) if probs else []

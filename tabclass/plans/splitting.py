@@ -35,14 +35,14 @@ def bernoulli_sample(spark: SparkSession, data_dir: str, fraction: float = 0.1)
 
 def undersample_players(spark: SparkSession, data_dir: str, n: int = presets.BALANCE_ROWS) -> DataFrame:
     """Every class cut to exactly min(n, class size) rows, reproducibly."""
-    return balanced_players(prepared_players(spark, data_dir), n)
+    return balanced_players(prepared_players(spark, data_dir, stored=True), n)
 
 
 def undersample_approximate(
     spark: SparkSession, data_dir: str, n: int = presets.BALANCE_ROWS, seed: int = 24
 ) -> DataFrame:
     """Every class cut to about n rows by independent per-row draws."""
-    return approximate_balance(prepared_players(spark, data_dir), LABEL, n, seed)
+    return approximate_balance(prepared_players(spark, data_dir, stored=True), LABEL, n, seed)
 
 
 def splits_path(spark: SparkSession) -> str:
@@ -90,7 +90,7 @@ def entity_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def test_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test rows' true labels by key; their unlabelled features are stored alongside."""
-    _, test = train_test_players(prepared_players(spark, data_dir))
+    _, test = train_test_players(prepared_players(spark, data_dir, stored=True))
     write_table(test.select(*KEY, *FEATURES), work_path(spark, "test_features", unique=True))
     return test.select(*KEY, LABEL)
 
@@ -103,7 +103,7 @@ def label_index(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per class: test rows, those whose player is also in train, those whose exact ratings are."""
-    train, test = train_test_players(prepared_players(spark, data_dir))
+    train, test = train_test_players(prepared_players(spark, data_dir, stored=True))
     players = train.select("player_id").distinct().withColumn("_same_player", F.lit(True))
     ratings = train.select(*FEATURES).distinct().withColumn("_same_ratings", F.lit(True))
     flagged = test.join(players, "player_id", "left").join(ratings, FEATURES, "left")
