@@ -264,7 +264,10 @@ def _block_kernel(k: int, n_payload: int, d: int, exact_int: bool, max_cells: in
         pcols = [f"_p{i}" for i in range(n_payload)]
         out_cols = ["_qid", *pcols, "_dist"]
         if len(qdf) == 0 or len(tdf) == 0:
-            return pd.DataFrame({c: [] for c in out_cols})
+            empty = tdf[pcols].iloc[0:0].copy()
+            empty.insert(0, "_qid", np.array([], dtype=np.int64))
+            empty["_dist"] = np.array([], dtype=np.int64 if exact_int else np.float64)
+            return empty[out_cols]
         tdf = tdf.sort_values(pcols, kind="mergesort").reset_index(drop=True)
         qx = qdf[[f"_q{i}" for i in range(d)]].to_numpy(dtype=np.float64)
         tx = tdf[[f"_t{i}" for i in range(d)]].to_numpy(dtype=np.float64)
