@@ -247,70 +247,91 @@ def _grid_topk(
     return out
 
 
-def _block_kernel(k: int, n_payload: int, d: int, exact_int: bool, max_cells: int):
+def _block_kernel(k: int, n_payload: int, d: int, mode: str, max_cells: int):
     """The per-task search: exact top-k of one query block against one training block.
 
     Self-contained (numpy and pandas only) so workers need nothing else
     installed.  Training rows are first sorted by their tie columns, so among
-    equal distances the lower index is the earlier neighbour.  Integer
-    features use a BLAS product that is exact for them; other features are
-    shortlisted from it with a margin and recomputed directly.
+    equal distances the lower index is the earlier neighbour.  ``mode``:
+
+    * ``"int32"``: integer features small enough that a float32 BLAS product
+      is exact (every partial sum stays below 2**24);
+    * ``"int64"``: integer features, float64 product (exact below 2**53);
+    * ``"float"``: other features; the product shortlists candidates with a
+      margin and their distances are recomputed directly.
     """
 
     def run(qdf, tdf):
         import numpy as np
-        import pandas as pd
 
         pcols = [f"_p{i}" for i in range(n_payload)]
         out_cols = ["_qid", *pcols, "_dist"]
+        exact = mode != "float"
         if len(qdf) == 0 or len(tdf) == 0:
             empty = tdf[pcols].iloc[0:0].copy()
             empty.insert(0, "_qid", np.array([], dtype=np.int64))
-            empty["_dist"] = np.array([], dtype=np.int64 if exact_int else np.float64)
+            empty["_dist"] = np.array([], dtype=np.int64 if exact else np.float64)
             return empty[out_cols]
         tdf = tdf.sort_values(pcols, kind="mergesort").reset_index(drop=True)
-        qx = qdf[[f"_q{i}" for i in range(d)]].to_numpy(dtype=np.float64)
-        tx = tdf[[f"_t{i}" for i in range(d)]].to_numpy(dtype=np.float64)
+        ftype = np.float32 if mode == "int32" else np.float64
+        qx = qdf[[f"_q{i}" for i in range(d)]].to_numpy(dtype=ftype)
+        tx = tdf[[f"_t{i}" for i in range(d)]].to_numpy(dtype=ftype)
         qids = qdf["_qid"].to_numpy()
         nt = len(tdf)
         kk = min(k, nt)
         tn = (tx * tx).sum(axis=1)
+        txt = np.ascontiguousarray(tx.T)
         chunk = max(1, max_cells // nt)
         picks, dists, owners = [], [], []
-        order_idx = np.arange(nt, dtype=np.int64)
         for start in range(0, len(qx), chunk):
             q = qx[start:start + chunk]
-            approx = (q * q).sum(axis=1)[:, None] + tn[None, :] - 2.0 * (q @ tx.T)
-            if exact_int:
-                dist = np.rint(approx).astype(np.int64)
-                key = dist * nt + order_idx[None, :]
-                part = np.argpartition(key, kk - 1, axis=1)[:, :kk]
-                rows = np.arange(len(q))[:, None]
-                sel = part[rows, np.argsort(key[rows, part], axis=1)]
-                picks.append(sel.ravel())
-                dists.append(dist[rows, sel].ravel())
-                owners.append(np.repeat(qids[start:start + chunk], kk))
+            approx = (q * q).sum(axis=1)[:, None] + tn[None, :]
+            approx -= 2 * (q @ txt)
+            part = np.argpartition(approx, kk - 1, axis=1)[:, :kk]
+            rows = np.arange(len(q))[:, None]
+            chosen = approx[rows, part]
+            kth = chosen.max(axis=1)
+            if exact:
+                bound = kth
+            else:
+                bound = kth + 1e-9 * ((q * q).sum(axis=1) + tn.max()) + 1e-12
+            crowded = (approx <= bound[:, None]).sum(axis=1) > kk
+            if exact:
+                sel_d = chosen.astype(np.float64)
             else:
-                scale = (q * q).sum(axis=1)[:, None] + tn.max()
-                margin = 1e-9 * scale + 1e-12
-                kth = np.partition(approx, kk - 1, axis=1)[:, kk - 1:kk]
-                for r in range(len(q)):
-                    cand = np.nonzero(approx[r] <= kth[r, 0] + margin[r, 0])[0]
+                diff = tx[part] - q[:, None, :]
+                sel_d = (diff.astype(np.float64) ** 2).sum(axis=2)
+            order = np.lexsort((part, sel_d), axis=-1)
+            sel = np.take_along_axis(part, order, axis=1)
+            sel_d = np.take_along_axis(sel_d, order, axis=1)
+            for r in np.nonzero(crowded)[0]:
+                cand = np.nonzero(approx[r] <= bound[r])[0]
+                if exact:
+                    cd = approx[r, cand].astype(np.float64)
+                else:
                     diff = tx[cand] - q[r]
-                    exact = (diff * diff).sum(axis=1)
-                    order = np.lexsort((cand, exact))[:kk]
-                    picks.append(cand[order])
-                    dists.append(exact[order])
-                    owners.append(np.repeat(qids[start + r], len(order)))
-        sel = np.concatenate(picks)
-        out = tdf.iloc[sel][pcols].reset_index(drop=True)
+                    cd = (diff.astype(np.float64) ** 2).sum(axis=1)
+                o = np.lexsort((cand, cd))[:kk]
+                sel[r] = cand[o]
+                sel_d[r] = cd[o]
+            picks.append(sel.ravel())
+            dists.append(sel_d.ravel())
+            owners.append(np.repeat(qids[start:start + chunk], kk))
+        chosen_rows = np.concatenate(picks)
+        out = tdf.iloc[chosen_rows][pcols].reset_index(drop=True)
         out.insert(0, "_qid", np.concatenate(owners))
-        out["_dist"] = np.concatenate(dists)
+        dist = np.concatenate(dists)
+        out["_dist"] = np.rint(dist).astype(np.int64) if exact else dist
         return out[out_cols]
 
     return run
 
 
+def _largest_abs(cols: Sequence[str]) -> Column:
+    values = [F.abs(F.col(c)) for c in cols]
+    return values[0] if len(values) == 1 else F.greatest(*values)
+
+
 def _blocked_topk(
     vectors: DataFrame,
     train: DataFrame,
@@ -322,9 +343,20 @@ def _blocked_topk(
 ) -> DataFrame:
     spark = vectors.sparkSession
     n_q = vectors.count()
-    n_t = train.count()
+    sizes = train.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.max(_largest_abs(_tcols(d))).alias("t_abs"),
+    ).first()
+    n_t = sizes["n"]
     if n_q == 0 or n_t == 0:
         return None
+    mode = "float"
+    if dtype == "bigint":
+        q_abs = vectors.agg(F.max(_largest_abs(_qcols(d)))).first()[0] or 0
+        largest = float(max(q_abs, sizes["t_abs"] or 0))
+        # |q|^2 + |t|^2 and 2 q.t are integers below 2 * d * largest^2.
+        span = 2.0 * d * largest * largest
+        mode = "int32" if span < 2**24 else "int64" if span < 2**53 else "float"
     pairs = float(n_q) * float(n_t)
     parallel = max(1, spark.sparkContext.defaultParallelism)
     blocks = max(int(math.ceil(pairs / opts.pairs_per_task)), opts.tasks_per_core * parallel)
@@ -344,15 +376,16 @@ def _blocked_topk(
     schema = StructType(
         [StructField("_qid", LongType(), False)]
         + [StructField(f.name, f.dataType, True) for f in payload_fields]
-        + [StructField("_dist", LongType() if dtype == "bigint" else DoubleType(), True)]
+        + [StructField("_dist", LongType() if mode != "float" else DoubleType(), True)]
     )
-    kernel = _block_kernel(k, n_payload, d, dtype == "bigint", opts.matrix_cells)
+    kernel = _block_kernel(k, n_payload, d, mode, opts.matrix_cells)
     local = (
         q_side.groupBy("_qb", "_tb")
         .cogroup(t_side.groupBy("_qb", "_tb"))
         .applyInPandas(lambda a, b: kernel(a.drop(columns=["_qb", "_tb"]), b.drop(columns=["_qb", "_tb"])),
                        schema)
     )
+    local = local.withColumn("_dist", F.col("_dist").cast(dtype))
     return local.withColumn("_rank", F.row_number().over(_rank_window(n_payload))).where(F.col("_rank") <= k)
 
 
