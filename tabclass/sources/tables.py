@@ -53,6 +53,8 @@ def read_csv_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return (
         spark.read.option("header", True)
         .option("enforceSchema", False)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .schema(header)
         .csv(list(paths))
