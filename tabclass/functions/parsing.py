@@ -7,7 +7,9 @@ code generation and never call Python per row.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,12 +30,25 @@ def parse_int(c: str | Column) -> Column:
     so long fractions never round up, and values outside the int range give
     null instead of an error.
     """
-    text = F.trim(_col(c))
+    if isinstance(c, str):
+        return _parse_named(c, id(SparkContext._active_spark_context))
+    return _parse(c)
+
+
+def _parse(c: Column) -> Column:
+    text = F.trim(c)
     whole = F.substring_index(text, ".", 1)
     value = F.when(whole.isin("", "+", "-"), F.lit(0)).otherwise(whole.try_cast("int"))
     return F.when(text.rlike(NUMBER_PATTERN), value)
 
 
+@lru_cache(maxsize=4096)
+def _parse_named(name: str, context: int) -> Column:
+    # Building the expression costs a dozen JVM calls; a named column's
+    # expression is the same for every job of a Spark context, so it is kept.
+    return _parse(F.col(name))
+
+
 def first_token(c: str | Column, sep: str = ",") -> Column:
     """Text before the first separator (the whole text if none), untrimmed."""
     return F.substring_index(_col(c), sep, 1)

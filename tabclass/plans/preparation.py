@@ -133,7 +133,9 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
     Raw rows arrive in ``batches`` landing-time slices (split at quantiles of
     ingested_at); each slice is prepared and merged so the latest landing of
     a key wins, ties to the smallest features then label.  Rows that fail
-    preparation never replace anything.  Returns the final snapshot.
+    preparation never replace anything.  The table is partitioned by game
+    version, so a slice rewrites only the versions it lands in.  Returns the
+    current table after the last slice.
     """
     raw = raw_players(spark, data_dir)
     parallel = spark.sparkContext.defaultParallelism
@@ -149,9 +151,9 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
             cond = cond & (micros > F.lit(lower))
         if upper is not None:
             cond = cond & (micros <= F.lit(upper))
-        merge_batch(spark, path, prepared.where(cond), KEY, "ingested_at", [*FEATURES, LABEL])
+        merge_batch(spark, path, prepared.where(cond), KEY, "ingested_at", [*FEATURES, LABEL], ["fifa_version"])
         lower = upper
-    return read_current(spark, path).select(*KEY, "ingested_at", *FEATURES, LABEL)
+    return read_current(spark, path, ["fifa_version"]).select(*KEY, "ingested_at", *FEATURES, LABEL)
 
 
 # ---------------------------------------------------------------------------

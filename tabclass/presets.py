@@ -95,9 +95,11 @@ BALANCE_ROWS = 1_500_000
 # Nearest-neighbour vote size.
 KNN_K = 3
 
-# Model settings.  maxBins 128 keeps ratings of 0 to 99 in separate bins.
-DECISION_TREE = {"impurity": "entropy", "maxDepth": 15, "maxBins": 128, "seed": 24}
-DECISION_TREE_SHALLOW = {"impurity": "entropy", "maxDepth": 7, "maxBins": 128, "seed": 24}
+# Model settings.  maxBins 128 keeps ratings of 0 to 99 in separate bins.  For the
+# single trees a larger node-statistics budget and cached node ids cut the
+# number of passes over the rows without changing the tree.
+DECISION_TREE = {"impurity": "entropy", "maxDepth": 15, "maxBins": 128, "seed": 24, "maxMemoryInMB": 1024, "cacheNodeIds": True}
+DECISION_TREE_SHALLOW = {"impurity": "entropy", "maxDepth": 7, "maxBins": 128, "seed": 24, "maxMemoryInMB": 1024, "cacheNodeIds": True}
 RANDOM_FOREST = {"impurity": "gini", "numTrees": 10, "maxDepth": 5, "maxBins": 128, "seed": 24}
 RANDOM_FOREST_LARGE = {
     "impurity": "gini",

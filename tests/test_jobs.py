@@ -101,6 +101,11 @@ def test_merge_order_and_replays_do_not_matter(spark, small_dir):
     y = Counter(map(tuple, read_current(spark, second).select(*read_current(spark, first).columns).collect()))
     assert x == y
     assert sum(x.values()) == rows.select(*keys).distinct().count()
+    third = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
+    for batch in (b, a, a):
+        merge_batch(spark, third, batch, keys, "ingested_at", ties, ["fifa_version"])
+    z = read_current(spark, third, ["fifa_version"]).select(*read_current(spark, first).columns)
+    assert Counter(map(tuple, z.collect())) == x
 
 
 def test_split_sizes_read_one_split(spark, small_dir):
