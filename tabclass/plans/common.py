@@ -9,7 +9,7 @@ from tabclass import presets
 from tabclass.operators.prepare import FOOTBALL, prepare
 from tabclass.operators.sampling import train_test, undersample, with_split
 from tabclass.sources.tables import read_table
-from tabclass.sources.workspace import checkpoint_root
+from tabclass.sources.workspace import materialize
 
 KEY = list(presets.KEY_COLS)
 FEATURES = list(presets.FEATURES)
@@ -36,11 +36,6 @@ def prepared_players(spark: SparkSession, data_dir: str, stored: bool = False) -
     return materialize(prepared) if stored else prepared
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once and keep it in the checkpoint directory, cutting its lineage."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
 
 def split_players(df: DataFrame) -> DataFrame:
     """Prepared rows with the seeded 67/33 ``split`` column keyed by the row key."""

@@ -42,3 +42,13 @@ def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     root = checkpoint_root(spark).rstrip("/")
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
     return f"{root}/tables/{name}{suffix}"
+
+
+def materialize(df):
+    """Compute ``df`` once and keep it in the checkpoint directory, cutting its lineage.
+
+    Used for results that several later steps read, so the work behind them
+    runs exactly once and survives lost executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
