@@ -45,14 +45,14 @@ def undersample_approximate(
     return approximate_balance(prepared_players(spark, data_dir, stored=True), LABEL, n, seed)
 
 
-def splits_path(spark: SparkSession) -> str:
-    """The stored train/test folder of the current session."""
-    return work_path(spark, "player_splits")
+def splits_path(spark: SparkSession, data_dir: str) -> str:
+    """The stored train/test folder of ``data_dir`` in the current session."""
+    return work_path(spark, "player_splits", source=data_dir)
 
 
 def store_splits(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
     """Write prepared rows with their split to one folder partitioned by split."""
-    target = path or splits_path(spark)
+    target = path or splits_path(spark, data_dir)
     return write_splits(split_players(prepared_players(spark, data_dir)), target)
 
 

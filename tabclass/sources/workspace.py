@@ -8,6 +8,7 @@ local session without one gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -33,13 +34,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
+def work_path(spark: SparkSession, name: str, unique: bool = False, source: str | None = None) -> str:
     """A folder for table ``name`` under the checkpoint root.
 
     With ``unique`` the folder name carries a random suffix, so every call
-    gets a fresh folder and nothing has to be removed first.
+    gets a fresh folder and nothing has to be removed first.  With
+    ``source`` (an input folder) the name carries a tag of that folder, so
+    results derived from different inputs never share a folder.
     """
     root = checkpoint_root(spark).rstrip("/")
+    if source is not None:
+        name = f"{name}-{hashlib.sha1(source.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
     return f"{root}/tables/{name}{suffix}"
 

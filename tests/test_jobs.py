@@ -138,3 +138,48 @@ ODD_CASES = [
 def test_odd_rows_match_reference_sql(spark, job, sql):
     odd = data_dir("odd")
     assert_same(job(spark, odd), duck(odd), sql)
+
+
+def test_streams_keep_inputs_apart(spark, small_dir):
+    from tabclass.plans import streams
+
+    odd = data_dir("odd")
+    for folder in (small_dir, odd, small_dir):
+        got = {r["label_position"]: r["rows"] for r in streams.class_counts_stream(spark, folder).collect()}
+        con = duck(folder)
+        want = dict(con.execute(streams.CLASS_COUNTS_STREAM_SQL).fetchall())
+        assert got == want
+
+
+def test_running_counts_and_batch_outputs_survive_restarts(spark, small_dir):
+    from tabclass.plans.scouting import classify_reports, parsed_reports
+    from tabclass.streaming.jobs import per_batch, running_counts
+
+    reports = pq.read_table(os.path.join(small_dir, "scouting_reports.parquet"))
+    schema = spark.read.parquet(os.path.join(small_dir, "scouting_reports.parquet")).schema
+    landing = tempfile.mkdtemp(prefix="landing-")
+    scratch = tempfile.mkdtemp(prefix="stream-")
+    train = prepare(spark.read.parquet(os.path.join(small_dir, "player_ratings.parquet")))
+
+    def step(batch):
+        usable, _ = parsed_reports(batch)
+        return classify_reports(usable, train)
+
+    def run_all():
+        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        run(running_counts(source, ["scout_id"], os.path.join(scratch, "counts"), os.path.join(scratch, "c1")))
+        source = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(landing)
+        run(per_batch(source, step, os.path.join(scratch, "preds"), os.path.join(scratch, "c2")))
+
+    pq.write_table(reports.slice(0, 30), os.path.join(landing, "a.parquet"))
+    run_all()
+    pq.write_table(reports.slice(30), os.path.join(landing, "b.parquet"))
+    run_all()
+    run_all()
+    counts = {r["scout_id"]: r["rows"] for r in spark.read.parquet(os.path.join(scratch, "counts")).collect()}
+    assert counts == dict(Counter(r[0] for r in zip(reports.column("scout_id").to_pylist())))
+    preds = spark.read.parquet(os.path.join(scratch, "preds"))
+    ids = [r["report_id"] for r in preds.collect()]
+    assert len(ids) == len(set(ids))
+    usable, _ = parsed_reports(spark.read.parquet(os.path.join(small_dir, "scouting_reports.parquet")))
+    assert sorted(ids) == sorted(r["report_id"] for r in usable.collect())
