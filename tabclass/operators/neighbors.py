@@ -553,3 +553,38 @@ def cross_pair_distances(
         *[c for c in pairs.columns if c not in _qcols(d) and c not in _tcols(d)],
         squared_distance(_qcols(d), _tcols(d), dtype).alias("squared_distance"),
     )
+
+
+@dataclass(frozen=True)
+class NearestNeighborClassifier:
+    """Estimator-style k-NN: ``fit`` keeps the training rows, ``transform`` classifies.
+
+    It gives k-NN the same fit-then-predict shape as the tree models, so a
+    caller can swap one model for another.  Fitting stores nothing but the
+    training DataFrame; all work happens in ``transform``.
+    """
+
+    feature_cols: tuple[str, ...]
+    label_col: str
+    tie_cols: tuple[str, ...]
+    k: int = 3
+    prediction_col: str = "prediction"
+    strategy: str = "blocked"
+
+    def fit(self, train: DataFrame) -> NearestNeighborModel:
+        return NearestNeighborModel(self, train)
+
+
+@dataclass(frozen=True)
+class NearestNeighborModel:
+    """The training rows of a fitted ``NearestNeighborClassifier``."""
+
+    params: NearestNeighborClassifier
+    train: DataFrame
+
+    def transform(self, df: DataFrame) -> DataFrame:
+        p = self.params
+        return knn_classify(
+            df, self.train, list(p.feature_cols), p.label_col, list(p.tie_cols), k=p.k,
+            prediction_col=p.prediction_col, strategy=p.strategy,
+        )

@@ -39,19 +39,24 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def read_csv_shards(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+def read_csv_shards(spark: SparkSession, paths: Sequence[str], null_value: str | None = None) -> DataFrame:
     """Read headed CSV shards with every column as text.
 
     Columns are matched by header name: ``enforceSchema=False`` makes Spark
     check each file's header against the schema of the first one, so a shard
     with reordered or renamed columns fails instead of silently swapping
-    values.  Quoted fields may hold commas, as position lists do.
+    values.  Quoted fields may hold commas, as position lists do.  Spaces
+    are kept.  By default an empty field reads as null; with ``null_value``
+    only that marker does, and a quoted empty field stays an empty text.
     """
     if not paths:
         raise ValueError("no CSV shards given")
     header = spark.read.option("header", True).csv(paths[0]).schema
+    reader = spark.read
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     return (
-        spark.read.option("header", True)
+        reader.option("header", True)
         .option("enforceSchema", False)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)

@@ -107,3 +107,11 @@ def test_fewer_training_rows_than_k(spark):
     query = spark.createDataFrame([(9, 1)], "qid bigint, x int")
     out = nearest_neighbors(query, train, ["x"], ["id", "label"], k=3)
     assert [(r["rank"], r["neighbor_id"]) for r in out.orderBy("rank").collect()] == [(1, 1), (2, 2)]
+
+
+def test_estimator_shape_matches_the_function(ties):
+    from tabclass.operators.neighbors import NearestNeighborClassifier
+
+    query, train = ties
+    model = NearestNeighborClassifier(("x", "y"), "label", ("id", "label"), k=3).fit(train)
+    assert [r["prediction"] for r in model.transform(query).collect()] == ["Defender"]
