@@ -59,7 +59,7 @@ class BlockOptions:
 
     pairs_per_task: float = 5e7
     tasks_per_core: int = 2
-    max_blocks: int = 100_000
+    max_block_rows: int = 200_000
     matrix_cells: int = 4_000_000
 
 
@@ -327,6 +327,25 @@ def _block_kernel(k: int, n_payload: int, d: int, mode: str, max_cells: int):
     return run
 
 
+def _block_counts(n_q: int, n_t: int, parallel: int, opts: BlockOptions) -> tuple[int, int]:
+    """Query and training block counts.
+
+    Every task sees about ``pairs_per_task`` pairs and at most
+    ``max_block_rows`` rows per side, so task memory stays bounded however
+    large the inputs grow; only the number of tasks grows.  With the total
+    fixed, splitting in proportion to sqrt of each side's size keeps the
+    copies of both sides (query rows x training blocks plus training rows x
+    query blocks) smallest.
+    """
+    pairs = float(n_q) * float(n_t)
+    blocks = max(math.ceil(pairs / opts.pairs_per_task), opts.tasks_per_core * max(1, parallel))
+    q_blocks = max(1, min(n_q, blocks, round(math.sqrt(blocks * n_q / n_t))))
+    q_blocks = max(q_blocks, math.ceil(n_q / opts.max_block_rows))
+    t_blocks = max(1, min(n_t, math.ceil(blocks / q_blocks)))
+    t_blocks = max(t_blocks, math.ceil(n_t / opts.max_block_rows))
+    return int(q_blocks), int(t_blocks)
+
+
 def _largest_abs(cols: Sequence[str]) -> Column:
     values = [F.abs(F.col(c)) for c in cols]
     return values[0] if len(values) == 1 else F.greatest(*values)
@@ -357,12 +376,7 @@ def _blocked_topk(
         # |q|^2 + |t|^2 and 2 q.t are integers below 2 * d * largest^2.
         span = 2.0 * d * largest * largest
         mode = "int32" if span < 2**24 else "int64" if span < 2**53 else "float"
-    pairs = float(n_q) * float(n_t)
-    parallel = max(1, spark.sparkContext.defaultParallelism)
-    blocks = max(int(math.ceil(pairs / opts.pairs_per_task)), opts.tasks_per_core * parallel)
-    blocks = min(blocks, opts.max_blocks)
-    q_blocks = max(1, min(n_q, int(round(math.sqrt(blocks * n_q / n_t)))))
-    t_blocks = max(1, min(n_t, int(math.ceil(blocks / q_blocks))))
+    q_blocks, t_blocks = _block_counts(n_q, n_t, spark.sparkContext.defaultParallelism, opts)
     q_side = vectors.select(
         "_qid", *_qcols(d),
         F.pmod(F.xxhash64("_qid"), F.lit(q_blocks)).cast("int").alias("_qb"),
