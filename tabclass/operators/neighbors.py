@@ -31,7 +31,7 @@ Three strategies return identical neighbours:
 
 ``"cross"``
     Every query meets every training row.  Quadratic; meant for small inputs
-    and as the reference the grid search is tested against.
+    and as the baseline the other strategies are tested against.
 
 Neighbour order is (distance, *tie columns); a vote keeps the label held by
 most neighbours, ties to the smallest label.  With fewer than k training

@@ -58,7 +58,7 @@ def feature_vector(prefix: str = "") -> list:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB dialect) for the shared steps, used by the tests to
+# Expected-result SQL (DuckDB dialect) for the shared steps, used by the tests to
 # check the Spark jobs.  Tables are views under their own names.
 
 

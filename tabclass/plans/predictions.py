@@ -59,7 +59,7 @@ def ranked_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 
 ATTACH_TRUTH_SQL = f"""
 SELECT p.prediction_id, p.run_id, t.label_position AS truth_label, p.label_position AS stored_label, p.prediction

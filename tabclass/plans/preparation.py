@@ -157,7 +157,7 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 
 _RAW_RATINGS = ", ".join(presets.RAW_RATINGS)
 _FEATS = ", ".join(FEATURES)

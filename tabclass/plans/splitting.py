@@ -115,7 +115,7 @@ def split_leakage_check(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 
 _FEATS = ", ".join(FEATURES)
 

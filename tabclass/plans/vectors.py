@@ -53,7 +53,7 @@ def undersample_documents_by_language(spark: SparkSession, data_dir: str) -> Dat
 
 
 # ---------------------------------------------------------------------------
-# Reference SQL (DuckDB) stating what each job returns.
+# Expected-result SQL (DuckDB) stating what each job returns.
 
 KNN_CLASSIFY_EMBEDDINGS_SQL = """
 WITH clean AS (

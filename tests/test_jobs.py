@@ -135,7 +135,7 @@ ODD_CASES = [
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[c[0].__name__ for c in ODD_CASES])
-def test_odd_rows_match_reference_sql(spark, job, sql):
+def test_odd_rows_match_expected_sql(spark, job, sql):
     odd = data_dir("odd")
     assert_same(job(spark, odd), duck(odd), sql)
 
