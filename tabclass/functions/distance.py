@@ -25,11 +25,3 @@ def squared_distance(left: Sequence[str], right: Sequence[str], dtype: str = "bi
     for t in terms[1:]:
         total = total + t
     return total
-
-
-def array_squared_distance(left: str | Column, right: str | Column) -> Column:
-    """Squared distance of two equal-length numeric arrays, in double."""
-    a = F.col(left) if isinstance(left, str) else left
-    b = F.col(right) if isinstance(right, str) else right
-    diffs = F.zip_with(a, b, lambda x, y: (x.cast("double") - y.cast("double")) * (x.cast("double") - y.cast("double")))
-    return F.aggregate(diffs, F.lit(0.0), lambda acc, x: acc + x)

@@ -40,7 +40,6 @@ class PrepareSpec:
     default_label: str = presets.UNDEFINED_CLASS
     keep_unmapped: bool = False
     sep: str = ","
-    token_col: str = "primary_position"
 
     def codes(self) -> list[str]:
         return [c for codes in self.mapping.values() for c in codes]
@@ -49,11 +48,6 @@ class PrepareSpec:
 FOOTBALL = PrepareSpec()
 
 
-def primary_token(spec: PrepareSpec = FOOTBALL) -> Column:
-    """First token of the position list: text before the first separator."""
-    return first_token(spec.list_col, spec.sep)
-
-
 def class_label(spec: PrepareSpec = FOOTBALL) -> Column:
     """Class of the first token; unmapped codes and null give the default label."""
     return map_categories(first_token(spec.list_col, spec.sep), spec.mapping, spec.default_label)

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tabclass import presets
 from tabclass.operators.prepare import FOOTBALL, prepare
@@ -53,9 +52,6 @@ def balanced_players(df: DataFrame, n: int = presets.BALANCE_ROWS) -> DataFrame:
     return undersample(df, LABEL, KEY, n=n, salt=presets.BALANCE_SALT, order_cols=FEATURES)
 
 
-def feature_vector(prefix: str = "") -> list:
-    return [F.col(f"{prefix}{c}") for c in FEATURES]
-
 
 # ---------------------------------------------------------------------------
 # Expected-result SQL (DuckDB dialect) for the shared steps, used by the tests to
@@ -137,10 +133,6 @@ UNION ALL SELECT 'weighted avg', sum(precision * support) / (SELECT n FROM n), s
 """
 
 
-def sql_columns(cols) -> str:
-    return ", ".join(cols)
-
-
 def sql_confusion(pairs: str, group_cols=(), count_col: str = "rows") -> str:
     """Confusion counts with zero cells over a query with label_position and prediction."""
     g = list(group_cols)
