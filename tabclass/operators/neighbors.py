@@ -60,7 +60,8 @@ class BlockOptions:
     pairs_per_task: float = 5e7
     tasks_per_core: int = 2
     max_block_rows: int = 200_000
-    matrix_cells: int = 4_000_000
+    matrix_cells: int = 1_000_000
+    max_partitions: int = 20_000
 
 
 @dataclass(frozen=True)
@@ -361,18 +362,14 @@ def _blocked_topk(
     opts: "BlockOptions",
 ) -> DataFrame:
     spark = vectors.sparkSession
-    n_q = vectors.count()
-    sizes = train.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.max(_largest_abs(_tcols(d))).alias("t_abs"),
-    ).first()
-    n_t = sizes["n"]
+    q_sizes = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(_qcols(d))).alias("abs")).first()
+    t_sizes = train.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(_tcols(d))).alias("abs")).first()
+    n_q, n_t = q_sizes["n"], t_sizes["n"]
     if n_q == 0 or n_t == 0:
         return None
     mode = "float"
     if dtype == "bigint":
-        q_abs = vectors.agg(F.max(_largest_abs(_qcols(d)))).first()[0] or 0
-        largest = float(max(q_abs, sizes["t_abs"] or 0))
+        largest = float(max(q_sizes["abs"] or 0, t_sizes["abs"] or 0))
         # |q|^2 + |t|^2 and 2 q.t are integers below 2 * d * largest^2.
         span = 2.0 * d * largest * largest
         mode = "int32" if span < 2**24 else "int64" if span < 2**53 else "float"
@@ -393,6 +390,12 @@ def _blocked_topk(
         + [StructField("_dist", LongType() if mode != "float" else DoubleType(), True)]
     )
     kernel = _block_kernel(k, n_payload, d, mode, opts.matrix_cells)
+    # The block pairs are few bytes but much work: pin their shuffle to about
+    # one partition per pair (an explicit count is not coalesced by adaptive
+    # execution), so the pairs spread over all cores.
+    parts = int(min(q_blocks * t_blocks, opts.max_partitions))
+    q_side = q_side.repartition(parts, "_qb", "_tb")
+    t_side = t_side.repartition(parts, "_qb", "_tb")
     local = (
         q_side.groupBy("_qb", "_tb")
         .cogroup(t_side.groupBy("_qb", "_tb"))
