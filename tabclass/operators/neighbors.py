@@ -10,8 +10,10 @@ Three strategies return identical neighbours:
     matrix with a BLAS product in bounded chunks and keeps each query's local
     top k.  A window over the query id, limited per partition before its
     shuffle, merges the block-local lists.  Block counts are sized from the
-    row counts so each task sees a bounded number of pairs and each side is
-    copied only about sqrt(blocks) times.  No pair ever becomes a row.
+    row counts: each task sees about ``pairs_per_task`` pairs and at most
+    ``max_block_rows`` rows per side, each side is copied about
+    sqrt(blocks) times, and each block pair gets its own shuffle partition.
+    No pair ever becomes a row.
 
 ``"grid"`` (pure DataFrame operators)
     Distinct query vectors get an id that is materialised once.  Training
@@ -30,8 +32,9 @@ Three strategies return identical neighbours:
     unless the data leaves no other choice.
 
 ``"cross"``
-    Every query meets every training row.  Quadratic; meant for small inputs
-    and as the baseline the other strategies are tested against.
+    Every query meets every training row through a cross join, every pair a
+    row.  Meant only for tiny inputs and as the baseline the other
+    strategies are tested against.
 
 Neighbour order is (distance, *tie columns); a vote keeps the label held by
 most neighbours, ties to the smallest label.  With fewer than k training
