@@ -183,3 +183,12 @@ def test_running_counts_and_batch_outputs_survive_restarts(spark, small_dir):
     assert len(ids) == len(set(ids))
     usable, _ = parsed_reports(spark.read.parquet(os.path.join(small_dir, "scouting_reports.parquet")))
     assert sorted(ids) == sorted(r["report_id"] for r in usable.collect())
+
+
+def test_model_agreement_covers_every_usable_report(spark, small_dir):
+    rows = scouting.scouting_model_agreement(spark, small_dir).collect()
+    usable, _ = scouting.parsed_reports(scouting.reports(spark, small_dir))
+    assert sorted(r["report_id"] for r in rows) == sorted(r["report_id"] for r in usable.collect())
+    knn = {r["report_id"]: r["prediction"] for r in scouting.knn_scouting_predictions(spark, small_dir).collect()}
+    assert all(r["knn_prediction"] == knn[r["report_id"]] for r in rows)
+    assert all(r["agree"] == (r["knn_prediction"] == r["forest_prediction"]) for r in rows)
