@@ -3,9 +3,11 @@
 Three strategies return identical neighbours:
 
 ``"blocked"`` (default)
-    Distinct query vectors get an id that is materialised once.  Query
-    vectors are hashed into query blocks and training rows spread evenly
-    over training blocks; every (query block, training block) pair is one
+    Distinct query vectors get an id that is materialised once.  Identical
+    training rows collapse into one row with a count (partial aggregation,
+    so a row repeated a million times is one row), and each unique row goes
+    to the training block given by a hash of its content.  Query vectors are
+    hashed into query blocks; every (query block, training block) pair is one
     task of a cogrouped ``applyInPandas`` that computes the exact distance
     matrix with a BLAS product in bounded chunks and keeps each query's local
     top k.  A window over the query id, limited per partition before its
@@ -283,6 +285,7 @@ def _block_kernel(k: int, n_payload: int, d: int, mode: str, max_cells: int):
         qids = qdf["_qid"].to_numpy()
         nt = len(tdf)
         kk = min(k, nt)
+        counts = tdf["_copies"].to_numpy(dtype=np.int64)
         tn = (tx * tx).sum(axis=1)
         txt = np.ascontiguousarray(tx.T)
         chunk = max(1, max_cells // nt)
@@ -318,9 +321,14 @@ def _block_kernel(k: int, n_payload: int, d: int, mode: str, max_cells: int):
                 o = np.lexsort((cand, cd))[:kk]
                 sel[r] = cand[o]
                 sel_d[r] = cd[o]
-            picks.append(sel.ravel())
-            dists.append(sel_d.ravel())
-            owners.append(np.repeat(qids[start:start + chunk], kk))
+            # Each unique row stands for ``copies`` identical rows; the first k
+            # slots always lie among the k nearest unique rows.
+            copies = counts[sel]
+            before = np.cumsum(copies, axis=1) - copies
+            take = np.clip(k - before, 0, copies).ravel()
+            picks.append(np.repeat(sel.ravel(), take))
+            dists.append(np.repeat(sel_d.ravel(), take))
+            owners.append(np.repeat(np.repeat(qids[start:start + chunk], kk), take))
         chosen_rows = np.concatenate(picks)
         out = tdf.iloc[chosen_rows][pcols].reset_index(drop=True)
         out.insert(0, "_qid", np.concatenate(owners))
@@ -367,6 +375,7 @@ def _blocked_topk(
     spark = vectors.sparkSession
     q_sizes = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(_qcols(d))).alias("abs")).first()
     t_sizes = train.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(_tcols(d))).alias("abs")).first()
+    unique = train.groupBy(*_tcols(d), *_pcols(n_payload)).agg(F.count(F.lit(1)).alias("_copies"))
     n_q, n_t = q_sizes["n"], t_sizes["n"]
     if n_q == 0 or n_t == 0:
         return None
@@ -382,10 +391,14 @@ def _blocked_topk(
         F.pmod(F.xxhash64("_qid"), F.lit(q_blocks)).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1))).alias("_tb"),
     )
-    t_side = train.select(
-        *_tcols(d), *_pcols(n_payload),
-        F.floor(F.rand(17) * F.lit(t_blocks)).cast("int").alias("_tb"),
-    ).select("*", F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("_qb"))
+    # Identical training rows travel as one row with a count, so a block is
+    # a pure function of the row's content (a recomputed task cannot move a
+    # row) and no repeated row can pile into one block.
+    t_side = unique.select(
+        "*",
+        F.pmod(F.xxhash64(*_tcols(d), *_pcols(n_payload)), F.lit(t_blocks)).cast("int").alias("_tb"),
+        F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("_qb"),
+    )
     payload_fields = [f for f in train.schema.fields if f.name in _pcols(n_payload)]
     schema = StructType(
         [StructField("_qid", LongType(), False)]

@@ -47,17 +47,19 @@ def random_sets(spark):
     rng = np.random.default_rng(7)
     train = rng.integers(0, 6, size=(120, 4))
     train[10:20] = train[0]  # repeated training vectors
+    train[30:34] = train[30]  # exact repeats: same vector, key and label below
     queries = rng.integers(0, 6, size=(45, 4))
     queries[5:9] = queries[0]  # repeated queries
     labels = [["a", "b", "c"][i % 3] for i in range(len(train))]
+    labels[30:34] = ["a"] * 4
     tdf = spark.createDataFrame(
-        [(int(i // 2), *map(int, v), labels[i]) for i, v in enumerate(train)],
+        [(int(i // 2) if not 30 <= i < 34 else 15, *map(int, v), labels[i]) for i, v in enumerate(train)],
         "pid bigint, f0 int, f1 int, f2 int, f3 int, label string",
     )
     qdf = spark.createDataFrame(
         [(int(i), *map(int, v)) for i, v in enumerate(queries)], "qid bigint, f0 int, f1 int, f2 int, f3 int"
     )
-    keys = [(int(i // 2), labels[i]) for i in range(len(train))]
+    keys = [(int(i // 2) if not 30 <= i < 34 else 15, labels[i]) for i in range(len(train))]
     return qdf, tdf, queries, train, keys
 
 
