@@ -10,6 +10,7 @@ class is ranked.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
@@ -48,8 +49,12 @@ def train_test(
 
 
 def bernoulli_sample(df: DataFrame, key_cols: Sequence[str], fraction: float, salt: str = "sample") -> DataFrame:
-    """Keep rows with h(salt, key) < fraction * 2**32; a larger fraction keeps a superset."""
-    threshold = int(fraction * HASH_RANGE)
+    """Keep rows with h(salt, key) < fraction * 2**32; a larger fraction keeps a superset.
+
+    The hash is an integer, so comparing it with the exact real threshold
+    keeps the row whose hash equals the threshold's integer part.
+    """
+    threshold = math.ceil(fraction * HASH_RANGE)
     return df.where(stable_hash(salt, *key_cols) < F.lit(threshold))
 
 

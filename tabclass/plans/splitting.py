@@ -121,7 +121,7 @@ _FEATS = ", ".join(FEATURES)
 
 BERNOULLI_SAMPLE_SQL = (
     f"SELECT * FROM ({PREPARED_PLAYERS_SQL}) AS p "
-    f"WHERE {sql_hash('sample', SQL_ROW_KEY)} < {int(0.1 * 2**32)}"
+    f"WHERE {sql_hash('sample', SQL_ROW_KEY)} < 0.1 * 4294967296"
 )
 
 

@@ -134,3 +134,10 @@ def test_positions_follow_order_across_partitions(spark):
 def test_class_examples_take_the_first_row(skewed):
     got = {r["label"]: (r["k"], r["f"]) for r in class_examples(skewed, "label", ["k", "f"]).collect()}
     assert got == {"big": (0, 0), "small": (2000, 0)}
+
+
+def test_bernoulli_threshold_is_the_real_number(spark):
+    keys = [k for k in range(20000) if h("sample", k) // 100000 == int(0.1 * 2**32) // 100000]
+    df = spark.createDataFrame([(k,) for k in keys], "k bigint")
+    got = {r["k"] for r in bernoulli_sample(df, ["k"], 0.1).collect()}
+    assert got == {k for k in keys if h("sample", k) < 0.1 * 2**32}
