@@ -13,6 +13,7 @@ CLASSES = ("Defender", "Forward", "Midfielder")
 
 
 def stored_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored predictions of past scoring runs, as stored."""
     return read_table(spark, data_dir, "player_predictions")
 
 
