@@ -137,7 +137,9 @@ def entropy_stump(train: DataFrame, feature_cols: Sequence[str], label_col: str)
     into value <= t and value > t.  Gain is the class entropy (base 2) minus
     the size-weighted entropies of both sides.  Ties go to the earlier
     feature, then the smaller threshold.  Work is one grouped count per
-    (feature, value, class) and running sums over that small table.
+    (feature, value, class) and running sums over that small table, whose
+    size is the number of distinct values per feature (at most 100 for
+    ratings); bin continuous features first, as the tree learners do.
     """
     labels_df = train.where(F.col(label_col).isNotNull()).select(label_col).distinct()
     labels = sorted(r[0] for r in labels_df.limit(MAX_CLASSES + 1).collect())

@@ -59,7 +59,10 @@ def with_positions(df: DataFrame, order_col: str, position_col: str = "position"
     Rows are range-partitioned and sorted once; each row's position is its
     partition's offset (from a table of one count per partition) plus its
     index within the partition, so no task ever holds more than its own
-    range.
+    range.  The index comes from ``monotonically_increasing_id``, whose
+    documented layout keeps the partition id in the upper 31 bits and the
+    record number in the lower 33; the numbered rows are checkpointed so the
+    positions stay fixed.
     """
     parts = max(1, df.sparkSession.sparkContext.defaultParallelism)
     ranged = (
