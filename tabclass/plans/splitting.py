@@ -88,10 +88,19 @@ def entity_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_split(prepared, ["player_id"], presets.SPLIT_SALT, presets.TRAIN_PERCENT)
 
 
+def test_features_path(spark: SparkSession, data_dir: str) -> str:
+    """Where ``test_split_labels`` stores the unlabelled test rows of ``data_dir``."""
+    return work_path(spark, "test_features", source=data_dir)
+
+
 def test_split_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test rows' true labels by key; their unlabelled features are stored alongside."""
+    """Test rows' true labels by key; their unlabelled features are stored alongside.
+
+    The feature rows (key and 27 features, no label) replace the folder at
+    ``test_features_path``; the two tables meet only through the key.
+    """
     _, test = train_test_players(prepared_players(spark, data_dir, stored=True))
-    write_table(test.select(*KEY, *FEATURES), work_path(spark, "test_features", unique=True))
+    write_table(test.select(*KEY, *FEATURES), test_features_path(spark, data_dir), mode="overwrite")
     return test.select(*KEY, LABEL)
 
 

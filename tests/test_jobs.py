@@ -192,3 +192,11 @@ def test_model_agreement_covers_every_usable_report(spark, small_dir):
     knn = {r["report_id"]: r["prediction"] for r in scouting.knn_scouting_predictions(spark, small_dir).collect()}
     assert all(r["knn_prediction"] == knn[r["report_id"]] for r in rows)
     assert all(r["agree"] == (r["knn_prediction"] == r["forest_prediction"]) for r in rows)
+
+
+def test_test_labels_and_features_meet_by_key(spark, small_dir):
+    labels = splitting.test_split_labels(spark, small_dir)
+    features = spark.read.parquet(splitting.test_features_path(spark, small_dir))
+    assert "label_position" not in features.columns
+    key = ["player_id", "fifa_version", "fifa_update"]
+    assert Counter(map(tuple, labels.select(*key).collect())) == Counter(map(tuple, features.select(*key).collect()))
