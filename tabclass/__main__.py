@@ -16,6 +16,8 @@ import importlib
 
 from pyspark.sql import SparkSession
 
+from tabclass.sources.workspace import release
+
 
 def resolve(name: str):
     """The plan function ``module.function`` of ``tabclass.plans``."""
@@ -38,6 +40,7 @@ def main(argv: list[str] | None = None) -> None:
     job = resolve(args.job)
     spark = SparkSession.builder.appName(f"tabclass {args.job}").getOrCreate()
     job(spark, args.data_dir).write.parquet(args.output)
+    release(spark)
 
 
 if __name__ == "__main__":

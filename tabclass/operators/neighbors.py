@@ -55,7 +55,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tabclass.functions.distance import squared_distance
-from tabclass.sources.workspace import checkpoint_root
+from tabclass.sources.workspace import storage_root
 
 
 @dataclass(frozen=True)
@@ -434,7 +434,7 @@ def _topk(
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     if k < 1:
         raise ValueError("k must be at least 1")
-    checkpoint_root(queries.sparkSession)
+    storage_root(queries.sparkSession)
     d = len(feature_cols)
     renamed, vectors = _distinct_queries(queries, feature_cols)
     t = _train_side(train, feature_cols, payload)

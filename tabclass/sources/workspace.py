@@ -1,9 +1,10 @@
 """Where jobs store intermediate and output tables.
 
-Everything is written below the session's checkpoint directory
-(``spark.checkpoint.dir``), which on a cluster must be shared storage so
-that stored tables and reliable checkpoints survive lost executors.  Only a
-local session without one gets a fresh temporary folder of its own.
+Everything is written below ``spark.checkpoint.dir``, which on a cluster must
+be shared storage so that stored tables survive lost executors.  Named tables
+and stream progress keep the same path in every session that names the same
+folder, so a later session finds what an earlier one stored.  Only a local
+session without the setting gets a fresh temporary folder of its own.
 """
 
 from __future__ import annotations
@@ -12,48 +13,56 @@ import hashlib
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+_ROOT = "spark.checkpoint.dir"
+_intermediates: list[str] = []
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The session's checkpoint directory, creating a local one only in local mode."""
-    sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir() or configured
-    if not sc.master.startswith("local"):
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at shared storage "
-            "(for example an HDFS or object-store folder) before running jobs"
-        )
-    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tabclass-"))
-    return sc.getCheckpointDir()
+
+def storage_root(spark: SparkSession) -> str:
+    """The folder of ``spark.checkpoint.dir``; a local session without one gets its own."""
+    configured = spark.conf.get(_ROOT, None)
+    if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at shared storage "
+                "(for example an HDFS or object-store folder) before running jobs"
+            )
+        configured = tempfile.mkdtemp(prefix="tabclass-")
+        spark.conf.set(_ROOT, configured)
+    return configured.rstrip("/")
 
 
 def work_path(spark: SparkSession, name: str, unique: bool = False, source: str | None = None) -> str:
-    """A folder for table ``name`` under the checkpoint root.
+    """A folder for table ``name`` under the storage root.
 
     With ``unique`` the folder name carries a random suffix, so every call
     gets a fresh folder and nothing has to be removed first.  With
     ``source`` (an input folder) the name carries a tag of that folder, so
     results derived from different inputs never share a folder.
     """
-    root = checkpoint_root(spark).rstrip("/")
     if source is not None:
         name = f"{name}-{hashlib.sha1(source.rstrip('/').encode('utf-8')).hexdigest()[:12]}"
     suffix = f"-{uuid.uuid4().hex[:12]}" if unique else ""
-    return f"{root}/tables/{name}{suffix}"
+    return f"{storage_root(spark)}/tables/{name}{suffix}"
 
 
-def materialize(df):
-    """Compute ``df`` once and keep it in the checkpoint directory, cutting its lineage.
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a Parquet folder of its own and return it as stored.
 
-    Used for results that several later steps read, so the work behind them
-    runs exactly once and survives lost executors.
+    Used for results that several later steps read: the work behind them runs
+    once, survives lost executors, and each reader fetches only the columns
+    it needs.  ``release`` removes the folders.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = work_path(df.sparkSession, "intermediate", unique=True)
+    df.write.parquet(path)
+    _intermediates.append(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def release(spark: SparkSession) -> None:
+    """Remove the folders ``materialize`` wrote in this process; their tables can't be read afterwards."""
+    jvm = spark.sparkContext._jvm
+    while _intermediates:
+        path = jvm.org.apache.hadoop.fs.Path(_intermediates.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
