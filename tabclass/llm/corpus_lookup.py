@@ -21,11 +21,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHARD_BYTES = 4 << 20
+SHARD_BYTES = 2 << 20
 REQUEST = "shard long, part long, keys binary, values array<binary>"
 ANSWER = "shard long, part long, values array<binary>"
 _REQUEST = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("keys", pa.binary()), ("values", pa.list_(pa.binary()))])
 _ANSWER = pa.schema([("shard", pa.int64()), ("part", pa.int64()), ("values", pa.list_(pa.binary()))])
+_SIGN = {"sum": 1, "min": -1, "max": 1}
 
 
 def pack(values: np.ndarray) -> bytes:
@@ -40,11 +41,20 @@ def unpack(data: bytes, kind=np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
-def into_shards(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int]:
-    """``docs`` (with ``doc_id`` and ``text``) with a ``shard`` column, and the number of shards."""
-    total = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0
-    shards = max(1, -(-int(total) // shard_bytes))
-    return docs.withColumn("shard", F.pmod(F.xxhash64("doc_id"), F.lit(shards))), shards
+def into_shards(docs: DataFrame, id_col: str, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int, int]:
+    """``docs`` with a ``shard`` column, the number of parts of the key space, and the bytes of text."""
+    total = int(docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0)
+    shards = max(1, -(-total // shard_bytes))
+    return docs.withColumn("shard", F.pmod(F.xxhash64(id_col), F.lit(shards))), -(-shards // 2), total
+
+
+def shorten(hashes: np.ndarray, total: int, spare_bits: int) -> np.ndarray:
+    """Hashes with just enough bits for a corpus of ``total`` bytes, which makes requests smaller.
+
+    A key then shares its hash with some other key of the corpus with a
+    chance of at most one in ``2 ** spare_bits``, whatever the size.
+    """
+    return hashes >> np.uint64(max(0, 64 - total.bit_length() - spare_bits))
 
 
 def _by_part(keys: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -81,7 +91,8 @@ def answers(asked: DataFrame, how: Sequence[str]) -> DataFrame:
 
     ``how`` names a combination for each value: ``sum``, ``min``, ``max``, or
     ``first``, which gives 1 to one request of each key and 0 to the others.
-    Except for ``first``, answers hold the difference to the value asked with.
+    Except for ``first``, answers hold the distance to the value asked with,
+    which is small or zero for most keys.
     """
     kinds = tuple(how)
 
@@ -97,7 +108,7 @@ def answers(asked: DataFrame, how: Sequence[str]) -> DataFrame:
         for kind, column in zip(kinds, sent, strict=True):
             own = np.concatenate([unpack(v) for v in column])
             result = _combined(kind, own, order, starts, group)
-            results.append(np.split(result if kind == "first" else result - own, ends))
+            results.append(np.split(result if kind == "first" else (result - own) * _SIGN[kind], ends))
         packed = [[pack(np.ascontiguousarray(v)) for v in row] for row in zip(*results, strict=True)]
         return pa.Table.from_arrays([table["shard"], table["part"], pa.array(packed, pa.list_(pa.binary()))], schema=_ANSWER)
 
@@ -113,5 +124,5 @@ def read_answers(table: pa.Table, keys: np.ndarray, values: Sequence[np.ndarray]
         result = np.zeros(len(keys), np.int64)
         if rows:
             result[order] = np.concatenate([unpack(v[i]) for _, v in rows])
-        results.append(result if kind == "first" else result + values[i])
+        results.append(result if kind == "first" else values[i] + result * _SIGN[kind])
     return results

@@ -72,3 +72,12 @@ def word_hashes(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
     ends = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
     counts = np.diff(np.searchsorted(starts, bounds))
     return Substrings(data).hash(starts, ends), counts
+
+
+def by_size(batch: pa.RecordBatch, column: str, n_bytes: int = 1 << 20):
+    """Slices of a batch whose texts take about ``n_bytes`` each; a longer text is a slice of its own."""
+    sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
+    slice_of = np.cumsum(sizes, dtype=np.int64) // n_bytes
+    starts = np.flatnonzero(np.diff(slice_of, prepend=-1)) if len(slice_of) else np.zeros(0, np.int64)
+    for start, end in zip(starts.tolist(), [*starts[1:].tolist(), len(slice_of)], strict=False):
+        yield batch.slice(start, end - start)

@@ -9,7 +9,7 @@ of the training texts that is left out of the counts for this purpose; the
 final scores then use the counts of all training texts.
 
 Counts are exact and cover every training text (see ``corpus_lookup``).  Words
-are told apart by 64-bit hashes.  The weights are fitted on a table of
+are told apart by 64-bit hashes, pairs by shorter ones.  The weights are fitted on a table of
 rounded probabilities that sums up all left-out words and whose size does not
 depend on the corpus.
 
@@ -36,6 +36,7 @@ from tabclass.sources.workspace import materialize
 
 END = np.uint64(0x5851F42D4C957F2C)
 HOW = ("sum", "sum", "first")
+SPARE_BITS = 17
 STEPS_PER_OCTAVE = 4
 ROUNDS = 100
 COUNTED = (
@@ -44,7 +45,7 @@ COUNTED = (
 )
 
 
-def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(texts: pa.ChunkedArray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word keys (even), pair keys (odd), and where each text's tokens start."""
     hashes, counts = word_hashes(*text_bytes(texts))
     starts = np.concatenate([[0], np.cumsum(counts + 1)])
@@ -56,12 +57,12 @@ def _tokens(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     before = np.roll(words, 1)
     before[starts[:-1]] = END
     pairs = mix(before * np.uint64(3) + mix(words))
-    return words & ~np.uint64(1), pairs | np.uint64(1), starts
+    return words & ~np.uint64(1), corpus_lookup.shorten(pairs, total, SPARE_BITS) | np.uint64(1), starts
 
 
-def _asked(docs: pa.Table) -> tuple:
+def _asked(docs: pa.Table, total: int) -> tuple:
     """Tokens of a shard, its different keys, and how often each occurs in training and in left-out texts."""
-    words, pairs, starts = _tokens(docs["text"])
+    words, pairs, starts = _tokens(docs["text"], total)
     keys, index = np.unique(np.concatenate([words, pairs]), return_inverse=True)
     lengths = np.diff(starts)
     counts = []
@@ -77,15 +78,14 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
     ``docs`` has ``doc_id``, ``text``, ``held_out`` (not trained on) and
     ``left_out`` (trained on, but kept for fitting the weights).
     """
-    sharded, shards = corpus_lookup.into_shards(docs)
-    parts = shards
+    sharded, parts, size = corpus_lookup.into_shards(docs, "doc_id")
 
     def ask(table: pa.Table) -> pa.Table:
-        _, _, keys, counts = _asked(table)
+        _, _, keys, counts = _asked(table, size)
         return corpus_lookup.requests(table["shard"][0].as_py(), keys, counts, parts)
 
     def count(table: pa.Table, answered: pa.Table) -> pa.Table:
-        index, starts, keys, own = _asked(table)
+        index, starts, keys, own = _asked(table, size)
         total, left_out, first = corpus_lookup.read_answers(answered, keys, own, HOW, parts)
         n = len(index) // 2
         new_words = int(first[(keys % np.uint64(2) == 0) & (total > 0)].sum())
@@ -203,6 +203,6 @@ def score_texts(docs: DataFrame, id_col: str, text_col: str, held_out: F.Column,
 
 
 def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of all documents; a seventh of them is held out of the model."""
-    remainder = text_crc("doc_id") % 7
-    return score_texts(read_table(spark, data_dir, "documents"), "doc_id", "text", remainder == 2, remainder == 3)
+    """Scores of all documents; a seventh of them is held out, and a 49th is left out to fit the weights."""
+    crc = text_crc("doc_id")
+    return score_texts(read_table(spark, data_dir, "documents"), "doc_id", "text", crc % 7 == 2, crc % 49 == 3)

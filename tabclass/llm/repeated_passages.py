@@ -19,7 +19,8 @@ offsets, which each pass reuses:
 3. The strings of the remaining stretches, mostly the ends of repeats, are told
    apart by the identifiers of the grams that make them up.
 
-Buckets are compared through ``corpus_lookup``: each shard of documents sends
+The first buckets have short identifiers; where two of them coincide, the
+second pass tells them apart.  Buckets are compared through ``corpus_lookup``: each shard of documents sends
 a bucket once, so frequent passages weigh no more than others.  Identifiers
 are 64-bit hashes.
 
@@ -45,7 +46,8 @@ from tabclass.sources.tables import read_table
 from tabclass.sources.workspace import materialize
 
 LENGTH = 50
-GRAM = 20
+GRAM = 25
+SPARE_BITS = 11
 LAST_ID = 2**63 - 1
 RANGE = ("min", "max")
 COUNTS = "n_bytes long, n_removed long, n_spans long"
@@ -71,7 +73,8 @@ class Strings:
         first = np.concatenate([[0], np.cumsum(counts)[:-1]])
         self.starts = np.arange(len(text)) - first[text] + self.bounds[text]
         if not len(text):
-            self.stretch = self.bucket = self.whole = self.id = self.text = np.zeros(0, np.int64)
+            self.stretch = self.id = self.text = np.zeros(0, np.int64)
+            self.bucket = self.whole = np.zeros(0, np.uint64)
             return
         self._substrings = Substrings(self.data)
         at = np.arange(len(self.data) - GRAM + 1)
@@ -165,18 +168,19 @@ def remove_repeats(
     others = [F.col(f"`{c}`") for c in docs.columns if c != text_col]
     rank = F.coalesce(F.col(id_col).cast("long"), F.lit(LAST_ID))
     source = docs.select(rank.alias("id"), F.col(text_col).alias("text"), F.struct(*others).alias("row"))
-    sharded, parts = corpus_lookup.into_shards(source.withColumnRenamed("id", "doc_id"))
-    sharded = sharded.withColumnRenamed("doc_id", "id")
+    sharded, parts, size = corpus_lookup.into_shards(source, "id")
     row = T.StructField("row", source.schema["row"].dataType)
     counts = T.StructType.fromDDL(f"kept string, {COUNTS}").fields
 
     def ask_buckets(table: pa.Table) -> pa.Table:
         strings = Strings(table)
-        return corpus_lookup.requests(table["shard"][0].as_py(), *_ranges(strings.bucket, strings.id), parts)
+        buckets = corpus_lookup.shorten(strings.bucket, size, SPARE_BITS)
+        return corpus_lookup.requests(table["shard"][0].as_py(), *_ranges(buckets, strings.id), parts)
 
     def compare_buckets(table: pa.Table, answered: pa.Table) -> pa.Table:
         strings = Strings(table)
-        low, high = _answered(answered, strings.bucket, strings.id, parts)
+        buckets = corpus_lookup.shorten(strings.bucket, size, SPARE_BITS)
+        low, high = _answered(answered, buckets, strings.id, parts)
         shared = low != high
         flags = [f.astype(np.uint8).tobytes() for f in np.split(shared, np.searchsorted(strings.text, np.arange(1, len(table))))]
         settled = np.bincount(strings.text[shared], minlength=len(table)) == 0
