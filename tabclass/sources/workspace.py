@@ -9,6 +9,7 @@ session without the setting gets a fresh temporary folder of its own.
 
 from __future__ import annotations
 
+import gc
 import hashlib
 import tempfile
 import uuid
@@ -53,10 +54,16 @@ def materialize(df: DataFrame) -> DataFrame:
     Used for results that several later steps read: the work behind them runs
     once, survives lost executors, and each reader fetches only the columns
     it needs.  ``release`` removes the folders.
+
+    Spark deletes the shuffle files behind a stored table once the driver's
+    garbage collection finds them unused; asking for one here keeps jobs of
+    many steps from filling the disks.
     """
     path = work_path(df.sparkSession, "intermediate", unique=True)
     df.write.parquet(path)
     _intermediates.append(path)
+    gc.collect()
+    df.sparkSession.sparkContext._jvm.System.gc()
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
