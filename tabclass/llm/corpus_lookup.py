@@ -18,6 +18,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,15 +31,16 @@ _SIGN = {"sum": 1, "min": -1, "max": 1}
 
 
 def pack(values: np.ndarray) -> bytes:
-    """64-bit integers with their first bytes together, then their second bytes, and so on.
+    """64-bit integers, compressed with their first bytes together, then their second bytes, and so on.
 
-    Small numbers then leave long runs of zeros, which Spark compresses.
+    Small numbers then leave long runs of zeros.
     """
-    return np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T).tobytes()
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T)
+    return zstandard.compress(planes.tobytes(), 1)
 
 
 def unpack(data: bytes, kind=np.int64) -> np.ndarray:
-    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(8, -1).T).view(kind).ravel()
+    return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
 def into_shards(docs: DataFrame, id_col: str, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int, int]:

@@ -43,7 +43,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 12
 BAND_DRAWS = 3
-SMALL_BUCKET = 32
+SMALL_BUCKET = 10
 RARITY = 0.1
 TABLE_BITS = 18
 TABLE_BLOCKS = 64
@@ -224,9 +224,9 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     links = materialize(_verified(pairs, sets, similarity))
     classes = smallest_linked(links)
     while not (members := materialize(_open_buckets(members, classes))).isEmpty():
-        links = materialize(links.unionByName(_verified(_pairs(members), sets, similarity)))
-        classes = smallest_linked(links)
+        links = links.unionByName(materialize(_verified(_pairs(members), sets, similarity)))
         members = _split(members, bands)
+    classes = smallest_linked(links)
 
     of_text = texts.join(classes, "id", "left").select("copy", F.coalesce("class", "id").alias("class_id"))
     return signed.select("id", "copy").join(of_text, "copy").select(F.col("id").alias(id_col), "class_id")
