@@ -59,12 +59,14 @@ def materialize(df: DataFrame) -> DataFrame:
     garbage collection finds them unused; asking for one here keeps jobs of
     many steps from filling the disks.
     """
-    path = work_path(df.sparkSession, "intermediate", unique=True)
+    spark, schema = df.sparkSession, df.schema
+    path = work_path(spark, "intermediate", unique=True)
     df.write.parquet(path)
     _intermediates.append(path)
+    del df  # its plan holds on to the shuffles
     gc.collect()
-    df.sparkSession.sparkContext._jvm.System.gc()
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark.sparkContext._jvm.System.gc()
+    return spark.read.schema(schema).parquet(path)
 
 
 def release(spark: SparkSession) -> None:
