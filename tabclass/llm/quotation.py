@@ -48,7 +48,7 @@ def parse_quotes(messages: DataFrame, id_col: str, text_col: str) -> DataFrame:
         .groupBy("id")
         .agg(F.min("text").alias("text"))
         .select("id", lines.alias("lines"))
-        .select("id", F.trim(F.array_join(own, "\n")).alias("text"), hashed.alias("passages"))
+        .select("id", F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "").alias("text"), hashed.alias("passages"))
     )
 
 

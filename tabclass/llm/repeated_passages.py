@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 from tabclass.llm import corpus_lookup
 from tabclass.llm.hashing import Substrings, mix, text_bytes
 from tabclass.sources.tables import read_table
-from tabclass.sources.workspace import materialize
+from tabclass.sources.workspace import free_shuffles, materialize
 
 LENGTH = 50
 GRAM = 25
@@ -195,6 +195,7 @@ def remove_repeats(
     compared = T.StructType([T.StructField("id", T.LongType()), row, *state, *counts])
     answered = corpus_lookup.answers(sharded.groupBy("shard").applyInArrow(ask_buckets, corpus_lookup.REQUEST), RANGE)
     first = materialize(sharded.groupBy("shard").cogroup(answered.groupBy("shard")).applyInArrow(compare_buckets, compared))
+    free_shuffles(docs.sparkSession)
 
     names = ["row", "kept", "n_bytes", "n_removed", "n_spans"]
     open_texts = first.where("text IS NOT NULL").select("id", "row", "text", "shared")
