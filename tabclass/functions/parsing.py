@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 # Text accepted as a number after trimming spaces: optional sign, digits, an
 # optional point and digits, with at least one digit.
-NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def _col(c: str | Column) -> Column:

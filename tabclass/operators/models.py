@@ -26,6 +26,9 @@ FEATURE_VECTOR = "_features"
 # driver as model metadata.
 MAX_CLASSES = 10_000
 
+# Partitions of the rows a model is trained on.
+LAYOUT_PARTITIONS = 32
+
 
 @dataclass
 class TrainedModel:
@@ -51,14 +54,13 @@ def label_index(train: DataFrame, label_col: str, rows_col: str = "train_rows")
     )
 
 
-def stable_layout(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str]) -> DataFrame:
+def stable_layout(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[str], partitions: int) -> DataFrame:
     """Rows hash-partitioned by key into a fixed number of partitions and sorted.
 
     Random forests draw bootstrap samples per partition, so a layout that
     depends only on the data makes training repeatable.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.repartition(parts, *key_cols).sortWithinPartitions(*key_cols, *order_cols)
+    return df.repartition(partitions, *key_cols).sortWithinPartitions(*key_cols, *order_cols)
 
 
 def fit_classifier(
@@ -68,9 +70,13 @@ def fit_classifier(
     kind: str,
     params: Mapping[str, object],
     key_cols: Sequence[str] = (),
+    partitions: int = LAYOUT_PARTITIONS,
 ) -> TrainedModel:
     """Fit a 'decision_tree' or 'random_forest' on ``train``.
 
+    With ``key_cols``, the model depends on the rows and on ``partitions``
+    alone, not on session settings; raise it for tables beyond some 100 GB.
+
     The label index is learned from the training rows only.
     """
     if kind == "decision_tree":
@@ -85,7 +91,7 @@ def fit_classifier(
     assembler = VectorAssembler(inputCols=list(feature_cols), outputCol=FEATURE_VECTOR, handleInvalid="error")
     rows = train.select(*key_cols, *feature_cols, label_col).where(F.col(label_col).isNotNull())
     if key_cols:
-        rows = stable_layout(rows, key_cols, [*feature_cols, label_col])
+        rows = stable_layout(rows, key_cols, [*feature_cols, label_col], partitions)
     # The label index, the split candidates and the trees each pass over the
     # rows; keep them so the input is computed once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,8 +100,6 @@ def fit_classifier(
     finally:
         rows.unpersist()
     labels = list(pipeline.stages[0].labels)
-    if len(labels) > MAX_CLASSES:
-        raise ValueError(f"{len(labels)} classes exceed the supported {MAX_CLASSES}")
     return TrainedModel(pipeline, labels, list(feature_cols))
 
 

@@ -14,11 +14,12 @@ from pyspark.sql import functions as F
 
 
 def class_counts(df: DataFrame, label_col: str, rows_col: str = "rows") -> DataFrame:
-    """Rows per class plus a total row (label null, ``is_total`` true), via a rollup."""
-    return (
-        df.rollup(label_col)
-        .agg(F.count(F.lit(1)).alias(rows_col), F.grouping(label_col).alias("_g"))
-        .select(label_col, (F.col("_g") == 1).alias("is_total"), F.col(rows_col).cast("bigint").alias(rows_col))
+    """Rows per class plus a total row (label null, ``is_total`` true), which is there for an empty table too."""
+    counts = df.groupBy(label_col).agg(F.count(F.lit(1)).alias(rows_col))
+    total = counts.agg(F.coalesce(F.sum(rows_col), F.lit(0)).alias(rows_col))
+    no_label = F.lit(None).cast(df.schema[label_col].dataType).alias(label_col)
+    return counts.select(label_col, F.lit(False).alias("is_total"), rows_col).unionByName(
+        total.select(no_label, F.lit(True).alias("is_total"), rows_col)
     )
 
 

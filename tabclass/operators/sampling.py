@@ -18,8 +18,6 @@ from pyspark.sql import functions as F
 
 from tabclass.functions.hashing import HASH_RANGE, stable_hash
 
-# Decision tables of at most this many rows are broadcast to the row scan.
-BROADCAST_ROWS = 2_000_000
 
 
 def with_split(
@@ -118,9 +116,7 @@ def undersample(
             (F.lit(n) - F.col("_before")).alias("_need"),
         )
     )
-    plan_rows = plan.count()
-    plan_side = F.broadcast(plan) if plan_rows <= BROADCAST_ROWS else plan
-    marked = rows.join(plan_side, [label_col, "_b"], "inner")
+    marked = rows.join(plan, [label_col, "_b"], "inner")
     whole = marked.where(F.col("_whole")).select(*cols)
 
     # Boundary buckets: collapse identical rows into counted groups, rank the

@@ -134,7 +134,7 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
     ingested_at); each slice is prepared and merged so the latest landing of
     a key wins, ties to the smallest features then label.  Rows that fail
     preparation never replace anything.  The table is partitioned by game
-    version, so a slice rewrites only the versions it lands in.  Returns the
+    version and update, so a slice rewrites only the updates it lands in.  Returns the
     current table after the last slice.
     """
     raw = raw_players(spark, data_dir)
@@ -144,6 +144,7 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
     probs = [i / batches for i in range(1, batches)]
     cuts = raw.select(micros.cast("double").alias("t")).approxQuantile("t", probs, 0.001) if probs else []
     path = work_path(spark, "prepared_players_keyed", unique=True)
+    parts = ["fifa_version", "fifa_update"]
     lower = None
     for upper in [*cuts, None]:
         cond = F.lit(True)
@@ -151,9 +152,9 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
             cond = cond & (micros > F.lit(lower))
         if upper is not None:
             cond = cond & (micros <= F.lit(upper))
-        merge_batch(spark, path, prepared.where(cond), KEY, "ingested_at", [*FEATURES, LABEL], ["fifa_version"])
+        merge_batch(spark, path, prepared.where(cond), KEY, "ingested_at", [*FEATURES, LABEL], parts)
         lower = upper
-    return read_current(spark, path, ["fifa_version"]).select(*KEY, "ingested_at", *FEATURES, LABEL)
+    return read_current(spark, path, parts).select(*KEY, "ingested_at", *FEATURES, LABEL)
 
 
 # ---------------------------------------------------------------------------

@@ -79,7 +79,8 @@ def split_sizes(spark: SparkSession, path: str, splits=("train", "test")) -> Dat
 
 def load_split_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the splits, read them back and count rows per split and class."""
-    return split_sizes(spark, store_splits(spark, data_dir))
+    own = work_path(spark, "split_sizes", source=data_dir)
+    return split_sizes(spark, store_splits(spark, data_dir, own))
 
 
 def entity_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

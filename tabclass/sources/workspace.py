@@ -12,6 +12,7 @@ from __future__ import annotations
 import gc
 import hashlib
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,25 +49,40 @@ def work_path(spark: SparkSession, name: str, unique: bool = False, source: str
     return f"{storage_root(spark)}/tables/{name}{suffix}"
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a path of any file system Spark reads names a folder."""
+    where = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return where.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(where).isDirectory()
+
+
+def completed(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` ended well; a stopped one leaves no success marker."""
+    marker = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}/_SUCCESS")
+    return marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(marker)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a Parquet folder of its own and return it as stored.
 
     Used for results that several later steps read: the work behind them runs
     once, survives lost executors, and each reader fetches only the columns
     it needs.  ``release`` removes the folders.
-
-    Spark deletes the shuffle files behind a stored table once the driver's
-    garbage collection finds them unused; asking for one here keeps jobs of
-    many steps from filling the disks.
     """
-    spark, schema = df.sparkSession, df.schema
-    path = work_path(spark, "intermediate", unique=True)
+    path = work_path(df.sparkSession, "intermediate", unique=True)
     df.write.parquet(path)
     _intermediates.append(path)
-    del df  # its plan holds on to the shuffles
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def free_shuffles(spark: SparkSession) -> None:
+    """Have Spark delete the shuffle files of finished steps before a large next one.
+
+    It does so once the driver's garbage collection finds them unused, which
+    may otherwise take longer than the disks last.
+    """
     gc.collect()
+    time.sleep(1)  # listeners let go of a finished query a moment after its end
     spark.sparkContext._jvm.System.gc()
-    return spark.read.schema(schema).parquet(path)
 
 
 def release(spark: SparkSession) -> None:
