@@ -225,9 +225,12 @@ def remove_repeats(
         return pa.Table.from_arrays([table["row"], *_columns(_remove(strings, repeated, render))], names=names)
 
     by_shard = open_texts.groupBy("shard")
-    about_stretches = corpus_lookup.answers(by_shard.applyInArrow(ask_stretches, corpus_lookup.REQUEST), RANGE)
+    # Answers are small; storing them lets go of the shuffled texts before the next pass.
+    about_stretches = materialize(corpus_lookup.answers(by_shard.applyInArrow(ask_stretches, corpus_lookup.REQUEST), RANGE))
+    free_shuffles(docs.sparkSession)
     asked = by_shard.cogroup(about_stretches.groupBy("shard")).applyInArrow(ask_strings, corpus_lookup.REQUEST)
-    about_strings = corpus_lookup.answers(asked, RANGE).withColumn("part", F.col("part") + parts)
+    about_strings = materialize(corpus_lookup.answers(asked, RANGE).withColumn("part", F.col("part") + parts))
+    free_shuffles(docs.sparkSession)
     both = about_stretches.unionByName(about_strings)
     removed = by_shard.cogroup(both.groupBy("shard")).applyInArrow(remove, T.StructType([row, *counts]))
     return first.where("text IS NULL").select(*names).unionByName(removed)
