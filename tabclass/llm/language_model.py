@@ -32,7 +32,7 @@ from tabclass.llm import corpus_lookup
 from tabclass.llm.columns import text_crc
 from tabclass.llm.hashing import mix, text_bytes, word_hashes
 from tabclass.sources.tables import read_table
-from tabclass.sources.workspace import materialize
+from tabclass.sources.workspace import free_shuffles, materialize
 
 END = np.uint64(0x5851F42D4C957F2C)
 HOW = ("sum", "sum", "first")
@@ -102,7 +102,9 @@ def corpus_counts(docs: DataFrame) -> DataFrame:
         return pa.Table.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), kinds, strict=True)], names)
 
     asked = sharded.groupBy("shard").applyInArrow(ask, corpus_lookup.REQUEST)
-    answered = corpus_lookup.answers(asked, HOW)
+    # Once the answers are stored, the shuffled requests can go before the documents are shuffled again.
+    answered = materialize(corpus_lookup.answers(asked, HOW))
+    free_shuffles(docs.sparkSession)
     return sharded.groupBy("shard").cogroup(answered.groupBy("shard")).applyInArrow(count, COUNTED)
 
 
