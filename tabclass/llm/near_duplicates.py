@@ -27,6 +27,7 @@ than five words are one shingle.  Rows that repeat an id share its class.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -179,13 +180,12 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a long, b long")
 
 
-def _open_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
-    """The members of buckets of several classes, with their class, the bucket's first document and its size."""
-    known = members.join(classes, "id", "left").withColumn("class", F.coalesce("class", "id"))
-    buckets = known.groupBy("key").agg(
+def _open_buckets(members: DataFrame) -> DataFrame:
+    """The members of buckets that hold several classes, with the bucket's first document and its size."""
+    buckets = members.groupBy("key").agg(
         F.min("id").alias("first"), F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high")
     )
-    return known.join(buckets.where("low < high").select("key", "first", "size"), "key")
+    return members.join(buckets.where("low < high").select("key", "first", "size"), "key")
 
 
 def _pairs(members: DataFrame) -> DataFrame:
@@ -199,9 +199,9 @@ def _pairs(members: DataFrame) -> DataFrame:
 
 def _split(members: DataFrame, bands: DataFrame) -> DataFrame:
     """The members of large buckets under keys that take in one more of the bands after their last."""
-    large = members.where(F.col("size") > SMALL_BUCKET).select("id", "key", "last")
-    longer = large.join(bands, "id").select("id", "key", "last", F.posexplode("bands").alias("band", "value"))
-    return longer.where("band > last").select("id", F.xxhash64("key", "value").alias("key"), F.col("band").alias("last"))
+    large = members.where(F.col("size") > SMALL_BUCKET).select("id", "class", "key", "last")
+    longer = large.join(bands, "id").select("id", "class", "key", "last", F.posexplode("bands").alias("band", "value"))
+    return longer.where("band > last").select("id", "class", F.xxhash64("key", "value").alias("key"), F.col("band").alias("last"))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -222,10 +222,14 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     firsts = members.groupBy("key").agg(F.min("id").alias("b"))
     pairs = members.join(firsts, "key").where("b < id").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b"))
     links = materialize(_verified(pairs, sets, similarity))
-    classes = smallest_linked(links)
-    while not (members := materialize(_open_buckets(members, classes))).isEmpty():
-        links = links.unionByName(materialize(_verified(_pairs(members), sets, similarity)))
+    members = members.join(smallest_linked(links), "id", "left").withColumn("class", F.coalesce("class", "id"))
+    opened = []
+    while not (members := materialize(_open_buckets(members))).isEmpty():
+        opened.append(members)
         members = _split(members, bands)
+    if opened:
+        # Texts that meet in buckets of several passes are compared once.
+        links = links.unionByName(materialize(_verified(_pairs(reduce(DataFrame.unionByName, opened)), sets, similarity)))
     classes = smallest_linked(links)
 
     of_text = texts.join(classes, "id", "left").select("copy", F.coalesce("class", "id").alias("class_id"))
