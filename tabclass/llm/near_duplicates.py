@@ -8,8 +8,9 @@ banded: texts that agree on a whole band are candidates.
 
 Each candidate is first compared with the first document of its bucket, by
 its exact weighted similarity, which joins most classes.  Buckets whose
-documents all belong to one class are done.  In other small buckets, documents
-of different classes are compared with each other.  Larger ones hold texts
+documents all belong to one class are done.  So are documents that share none of
+their rarest shingles with another class, as similar texts must.  In other small
+buckets, documents of different classes are compared with each other.  Larger ones hold texts
 that share a common passage; they are split by a further band, which similar
 texts also share, until they are small.
 
@@ -204,6 +205,35 @@ def _split(members: DataFrame, bands: DataFrame) -> DataFrame:
     return longer.where("band > last").select("id", "class", F.xxhash64("key", "value").alias("key"), F.col("band").alias("last"))
 
 
+def rare_part(hashes: np.ndarray, weights: np.ndarray, rarity: np.ndarray, similarity: float) -> np.ndarray:
+    """The rarest shingles of a set, as few as leave less than ``similarity`` of its weight.
+
+    Two sets that are similar enough have one of these in common: all shingles
+    after them weigh too little, and both sets are put into the same order.
+    """
+    order = np.lexsort((hashes, -rarity[_slot(hashes)]))
+    total = weights.sum(dtype=float)
+    left = total - np.cumsum(weights[order], dtype=float)
+    return hashes[order[: np.count_nonzero(left >= similarity * total * (1 - 1e-6)) + 1]]
+
+
+def _with_likely_partner(members: DataFrame, sets: DataFrame, rarity: np.ndarray, similarity: float) -> DataFrame:
+    """The members that share one of their rarest shingles with a document of another class; others match nothing more."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                rare = rare_part(np.frombuffer(row["shingles"], np.uint64), np.frombuffer(row["weights"], np.float32), rarity, similarity)
+                columns = [pa.array(np.full(len(rare), row[c])) for c in ("id", "class")]
+                yield pa.RecordBatch.from_arrays([*columns, pa.array(rare.view(np.int64))], ["id", "class", "shingle"])
+
+    documents = sets.join(members.select("id", "class").distinct(), "id")
+    rare = materialize(documents.mapInArrow(run, "id long, class long, shingle long"))
+    common = rare.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    likely = rare.join(common.select("shingle"), "shingle", "left_semi").select("id").distinct()
+    return members.join(likely, "id", "left_semi").select("id", "class", "key", "last")
+
+
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
     """(id, class_id) for each document; the class is the smallest id among its near duplicates."""
     source = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
@@ -223,6 +253,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     pairs = members.join(firsts, "key").where("b < id").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b"))
     links = materialize(_verified(pairs, sets, similarity))
     members = members.join(smallest_linked(links), "id", "left").withColumn("class", F.coalesce("class", "id"))
+    members = materialize(_with_likely_partner(materialize(_open_buckets(members)), sets, rarity, similarity))
     opened = []
     while not (members := materialize(_open_buckets(members))).isEmpty():
         opened.append(members)

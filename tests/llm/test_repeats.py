@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from tabclass.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
+import numpy as np
+
+from tabclass.llm.near_duplicates import TABLE_BITS, drop_near_duplicates, near_duplicate_classes, rare_part, weighted_jaccard
 from tabclass.llm.repeated_passages import drop_repeats, remove_repeats
 
 
@@ -38,6 +40,22 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_similar_sets_share_a_rare_shingle():
+    draw = np.random.default_rng(5)
+    rarity = 1 + 0.1 * draw.random(1 << TABLE_BITS)
+    similar = 0
+    for _ in range(500):
+        pool = np.unique(draw.integers(0, 2**64, 60, dtype=np.uint64))
+        sets = []
+        for _ in range(2):
+            hashes = pool[draw.random(len(pool)) < 0.92]
+            sets.append((hashes, rarity[(hashes >> np.uint64(64 - TABLE_BITS)).astype(np.int64)].astype(np.float32)))
+        if weighted_jaccard(*sets) >= 0.8:
+            similar += 1
+            assert np.intersect1d(*(rare_part(*s, rarity, 0.8) for s in sets)).size
+    assert similar > 100
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(documents(spark, [(1, "a")]).where("false")).count() == 0
 
