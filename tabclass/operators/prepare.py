@@ -1,10 +1,9 @@
 """Turn raw rating rows into the prepared table of integer features and a class label.
 
-Preparation is one narrow plan: a projection of parsed columns and a filter,
-with no shuffle, so it streams through each input split and the filters and
-column pruning reach the Parquet scan.  The same expressions drive the
-quarantine of removed rows and the per-stage survivor counts, so the three
-always agree.
+Preparation is one narrow plan: a filter on the raw text, whose null tests
+reach the Parquet scan with the column pruning, a projection of parsed columns
+and a filter on them.  The same expressions drive the quarantine of removed
+rows and the per-stage survivor counts, so the three always agree.
 """
 
 from __future__ import annotations
@@ -129,6 +128,16 @@ def _features_ok(spec: PrepareSpec) -> Column:
     return cond
 
 
+def _worth_parsing(spec: PrepareSpec) -> Column:
+    """False for raw rows that are removed whatever their ratings say; the null tests reach the scan."""
+    cond = F.col(spec.list_col).isNotNull() & ~_token(spec).isin(*spec.excluded)
+    if not spec.keep_unmapped:
+        cond = cond & _token(spec).isin(*spec.codes())
+    for c in spec.feature_cols:
+        cond = cond & F.col(c).isNotNull()
+    return cond
+
+
 def prepare(
     df: DataFrame,
     spec: PrepareSpec = FOOTBALL,
@@ -141,7 +150,8 @@ def prepare(
     input rows stay repeated.  Only the needed columns are read; see
     ``spread`` for ``min_partitions``.
     """
-    rows = parsed_rows(df, spec, extra_cols, min_partitions)
+    require_columns(df, [*spec.key_cols, *extra_cols, spec.list_col, *spec.feature_cols], "raw rating rows")
+    rows = parsed_rows(df.where(_worth_parsing(spec)), spec, extra_cols, min_partitions)
     keep = _pinned() & _positioned(spec) & _features_ok(spec)
     if not spec.keep_unmapped:
         keep = keep & _mapped(spec)

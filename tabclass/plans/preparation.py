@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from tabclass.operators import profile
 from tabclass.operators.prepare import FOOTBALL, cast_features, class_label, prepare, rejected_rows, stage_counts
 from tabclass.operators.upsert import merge_batch, read_current
 from tabclass.sources.splits import write_table
-from tabclass.sources.tables import drop_columns, select_raw_ratings
+from tabclass.sources.tables import drop_columns, read_csv_shards, require_columns, select_raw_ratings
 from tabclass.sources.workspace import work_path
 from tabclass.plans.common import (
     FEATURES,
@@ -32,6 +34,20 @@ def prepare_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def prepare_players_from_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Prepare the raw rows of headed CSV files, store the prepared table and return it as stored.
+
+    Fails when the files' headers differ or lack a needed column, or when a
+    key isn't a number.
+    """
+    raw = read_csv_shards(spark, paths, free_text=True)
+    require_columns(raw, KEY, "raw rating rows")
+    keyed = raw.withColumns({c: F.col(c).cast(kind) for c, kind in zip(KEY, ("long", "int", "int"), strict=True)})
+    prepared = prepare(keyed, FOOTBALL, min_partitions=spark.sparkContext.defaultParallelism)
+    path = write_table(prepared, work_path(spark, "prepared_players", unique=True))
+    return spark.read.parquet(path)
+
+
 def read_raw_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Key, position list and the 43 named ratings as stored text; fails on a missing column."""
     return select_raw_ratings(raw_players(spark, data_dir))

@@ -39,7 +39,9 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), dfs)
 
 
-def read_csv_shards(spark: SparkSession, paths: Sequence[str], null_value: str | None = None) -> DataFrame:
+def read_csv_shards(
+    spark: SparkSession, paths: Sequence[str], null_value: str | None = None, free_text: bool = False
+) -> DataFrame:
     """Read headed CSV shards with every column as text.
 
     Columns are matched by header name: ``enforceSchema=False`` makes Spark
@@ -48,6 +50,11 @@ def read_csv_shards(spark: SparkSession, paths: Sequence[str], null_value: str |
     values.  Quoted fields may hold commas, as position lists do.  Spaces
     are kept.  By default an empty field reads as null; with ``null_value``
     only that marker does, and a quoted empty field stays an empty text.
+
+    ``free_text`` is for files whose quoted fields may hold line breaks,
+    backslashes and doubled quotes.  Such a file can't be split, so one task
+    reads it whole as a stream.  The whole header is checked, also for
+    columns that aren't used.
     """
     if not paths:
         raise ValueError("no CSV shards given")
@@ -55,6 +62,8 @@ def read_csv_shards(spark: SparkSession, paths: Sequence[str], null_value: str |
     reader = spark.read
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
+    if free_text:
+        reader = reader.option("multiLine", True).option("escape", '"').option("columnPruning", False)
     return (
         reader.option("header", True)
         .option("enforceSchema", False)

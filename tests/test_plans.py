@@ -30,6 +30,13 @@ def test_preparation_prunes_columns(spark, mid_dir):
     assert "player_positions" in schema and "pace" in schema
 
 
+def test_preparation_pushes_null_tests_into_the_scan(spark, mid_dir):
+    raw = spark.read.parquet(os.path.join(mid_dir, "player_ratings.parquet"))
+    text = plan_text(prepare(raw, FOOTBALL, min_partitions=64))
+    pushed = text[text.index("PushedFilters"):]
+    assert "IsNotNull(player_positions)" in pushed
+
+
 def test_dataframe_strategies_run_without_python(spark):
     train = spark.createDataFrame([(1, 0, "a"), (2, 5, "b"), (3, 9, "a")], "id bigint, x int, label string")
     query = spark.createDataFrame([(9, 1)], "qid bigint, x int")
