@@ -34,8 +34,8 @@ def prepare_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def prepare_players_from_csv(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Prepare the raw rows of headed CSV files, store the prepared table and return it as stored.
+def prepare_players_from_csv(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Prepare the raw rows of headed CSV files or a folder of them, store the prepared table and return it as stored.
 
     Fails when the files' headers differ or lack a needed column, or when a
     key isn't a number.

@@ -40,9 +40,9 @@ def union_all(dfs: Sequence[DataFrame]) -> DataFrame:
 
 
 def read_csv_shards(
-    spark: SparkSession, paths: Sequence[str], null_value: str | None = None, free_text: bool = False
+    spark: SparkSession, paths: str | Sequence[str], null_value: str | None = None, free_text: bool = False
 ) -> DataFrame:
-    """Read headed CSV shards with every column as text.
+    """Read headed CSV shards, or a folder of them, with every column as text.
 
     Columns are matched by header name: ``enforceSchema=False`` makes Spark
     check each file's header against the schema of the first one, so a shard
@@ -56,6 +56,7 @@ def read_csv_shards(
     reads it whole as a stream.  The whole header is checked, also for
     columns that aren't used.
     """
+    paths = [paths] if isinstance(paths, str) else list(paths)
     if not paths:
         raise ValueError("no CSV shards given")
     header = spark.read.option("header", True).csv(paths[0]).schema
@@ -71,7 +72,7 @@ def read_csv_shards(
         .option("ignoreTrailingWhiteSpace", False)
         .option("mode", "FAILFAST")
         .schema(header)
-        .csv(list(paths))
+        .csv(paths)
     )
 
 
