@@ -6,12 +6,16 @@ weighted sampling draws one shingle from the set such that two texts draw the
 same one with a chance equal to their weighted Jaccard similarity.  Draws are
 banded: texts that agree on a whole band are candidates.
 
-Each candidate is first compared with the first document of its bucket, by
+Each candidate is first compared with another document of its bucket, by
 its exact weighted similarity, which joins most classes.  Buckets whose
 documents all belong to one class are done.  In other small buckets, documents
-of different classes are compared with each other.  Larger ones hold texts
-that share a common passage; they are split by a further band, which similar
-texts also share, until they are small.
+of different classes are compared with each other.
+
+Larger ones hold crowds of texts that share a common passage.  Their texts go
+through an exact similarity join: two similar texts must share one of their
+rarest shingles, early enough to leave room for the weight they need in
+common.  A crowd's passage is frequent, so it seldom counts among the rarest,
+and few pairs are left to compare.  No pair of similar texts is passed over.
 
 How rare a shingle is comes from a table of fixed size that counts all
 documents by shingle hash.  It tells apart what occurs in more than about one
@@ -27,7 +31,6 @@ than five words are one shingle.  Rows that repeat an id share its class.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -48,6 +51,7 @@ SMALL_BUCKET = 10
 RARITY = 0.1
 TABLE_BITS = 18
 TABLE_BLOCKS = 64
+ROUNDING = 1e-6
 _POOL = 1 << 16
 
 
@@ -167,41 +171,88 @@ def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.n
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) that are similar enough."""
+    """The classes (a, b) of the pairs that are similar enough."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             columns = [batch.column(c).to_pylist() for c in ("shingles_a", "weights_a", "shingles_b", "weights_b")]
             read = [[np.frombuffer(x, k) for x in c] for c, k in zip(columns, (np.uint64, np.float32) * 2, strict=True)]
             similar = [weighted_jaccard((ha, wa), (hb, wb)) >= similarity for ha, wa, hb, wb in zip(*read, strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            yield batch.select(["class_a", "class_b"]).rename_columns(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     a, b = (sets.select(F.col("id").alias(s), F.col("shingles").alias(f"shingles_{s}"), F.col("weights").alias(f"weights_{s}")) for s in "ab")
     return pairs.join(a, "a").join(b, "b").mapInArrow(run, "a long, b long")
 
 
 def _open_buckets(members: DataFrame) -> DataFrame:
-    """The members of buckets that hold several classes, with the bucket's first document and its size."""
-    buckets = members.groupBy("key").agg(
-        F.min("id").alias("first"), F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high")
-    )
-    return members.join(buckets.where("low < high").select("key", "first", "size"), "key")
+    """The members of buckets that hold several classes, with the bucket's size."""
+    buckets = members.groupBy("key").agg(F.count("*").alias("size"), F.min("class").alias("low"), F.max("class").alias("high"))
+    return members.join(buckets.where("low < high").select("key", "size"), "key")
 
 
-def _pairs(members: DataFrame) -> DataFrame:
-    """(a, b) to compare: all of different classes in small buckets, else each document and the first."""
+def _small_bucket_pairs(members: DataFrame) -> DataFrame:
+    """Pairs of different classes that share a small bucket."""
     small = members.where(F.col("size") <= SMALL_BUCKET)
-    other = small.select("key", F.col("id").alias("b"), F.col("class").alias("other"))
-    within = small.join(other, "key").where("b < id AND class <> other").select(F.col("id").alias("a"), "b")
-    first = members.where(F.col("size") > SMALL_BUCKET).where("first < id").select(F.col("id").alias("a"), F.col("first").alias("b"))
-    return within.union(first).distinct()
+    a, b = (small.select("key", F.col("id").alias(s), F.col("class").alias(f"class_{s}")) for s in "ab")
+    return a.join(b, "key").where("b < a AND class_a <> class_b").drop("key").distinct()
+
+
+def _rare_shingles(sets: DataFrame, frequencies: np.ndarray, similarity: float) -> DataFrame:
+    """(id, class, total, shingle, rest, short) for the rarest shingles of each text.
+
+    ``rest`` is the weight of this shingle and all more frequent ones.  A
+    similar text has its first common shingle where ``rest`` is at least
+    ``similarity`` of the total, and where ``short`` holds if it is the
+    lighter of the two.
+    """
+    least = 2 * similarity / (1 + similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for hashes, weights in zip(batch["shingles"].to_pylist(), batch["weights"].to_pylist(), strict=True):
+                hashes, weights = np.frombuffer(hashes, np.uint64), np.frombuffer(weights, np.float32)
+                order = np.lexsort((hashes, frequencies[_slot(hashes)]))
+                rest = np.cumsum(weights[order][::-1], dtype=float)[::-1]
+                n = np.count_nonzero(rest >= similarity * rest[0] * (1 - ROUNDING))
+                found.append((hashes[order[:n]].view(np.int64), rest[:n], np.full(n, rest[0])))
+            if found:
+                at = np.repeat(np.arange(len(found)), [len(h) for h, *_ in found])
+                shingle, rest, total = (np.concatenate(c) for c in zip(*found, strict=True))
+                ids = [batch[c].take(pa.array(at)) for c in ("id", "class")]
+                short = rest >= least * total * (1 - ROUNDING)
+                yield pa.RecordBatch.from_arrays([*ids, *map(pa.array, (total, shingle, rest, short))], ["id", "class", "total", "shingle", "rest", "short"])
+
+    return sets.mapInArrow(run, "id long, class long, total double, shingle long, rest double, short boolean")
+
+
+def _crowd_pairs(rare: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of different classes that may be similar, judged by weight and by their first common shingle.
+
+    Each pair has a text outside the largest class of the shingle, so a large
+    family of near copies is not paired with itself.
+    """
+    by_class = rare.groupBy("shingle", "class").agg(F.count("*").alias("n"), F.max("short").alias("short"))
+    shared = by_class.groupBy("shingle").agg(F.max_by("class", F.struct("n", "class")).alias("main"), F.count("*").alias("classes"), F.max("short").alias("any"))
+    rare = materialize(rare.join(shared.where("classes > 1 AND any").select("shingle", "main"), "shingle"))
+    a, b = (rare.select("shingle", *[F.col(c).alias(f"{c}_{s}") for c in ("id", "class", "total", "rest", "short", "main")]) for s in "ab")
+    enough = similarity / (1 + similarity) * (1 - ROUNDING)
+    fits = (
+        (F.col("class_a") != F.col("class_b"))
+        & (F.struct("total_a", "id_a") < F.struct("total_b", "id_b"))
+        & (F.col("total_a") >= similarity * (1 - ROUNDING) * F.col("total_b"))
+        & (F.least("rest_a", "rest_b") >= enough * (F.col("total_a") + F.col("total_b")))
+    )
+    a = a.where("short_a")
+    pairs = a.where("class_a <> main_a").join(b, "shingle").where(fits)
+    pairs = pairs.union(a.where("class_a = main_a").join(b.where("class_b <> main_b"), "shingle").where(fits))
+    return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "class_a", "class_b").distinct()
 
 
-def _split(members: DataFrame, bands: DataFrame) -> DataFrame:
-    """The members of large buckets under keys that take in one more of the bands after their last."""
-    large = members.where(F.col("size") > SMALL_BUCKET).select("id", "class", "key", "last")
-    longer = large.join(bands, "id").select("id", "class", "key", "last", F.posexplode("bands").alias("band", "value"))
-    return longer.where("band > last").select("id", "class", F.xxhash64("key", "value").alias("key"), F.col("band").alias("last"))
+def _relabelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
+    """``rows`` with the class that their class has become part of."""
+    joined = classes.select(F.col("id").alias("class"), F.col("class").alias("joined"))
+    return rows.join(joined, "class", "left").withColumn("class", F.coalesce("joined", "class")).drop("joined")
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -212,8 +263,7 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     signed = materialize(_signatures(source, rarity))
     copies = signed.groupBy("copy").agg(F.min_by(F.struct("id", "bands"), "id").alias("s"))
     texts = materialize(copies.select("copy", "s.*"))
-    bands = texts.select("id", "bands")
-    members = bands.select("id", F.posexplode("bands").alias("last", "key"))
+    members = texts.select("id", F.col("id").alias("class"), F.explode("bands").alias("key"))
     alone = members.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
     members = materialize(members.join(alone, "key"))
     sets = materialize(_weighted_sets(source.join(members.select("id").distinct(), "id", "left_semi"), rarity).dropDuplicates(["id"]))
@@ -221,18 +271,18 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     # First each document meets one other, which joins most classes at little cost.
     firsts = members.groupBy("key").agg(F.min("id").alias("b"))
     pairs = members.join(firsts, "key").where("b < id").groupBy(F.col("id").alias("a")).agg(F.min("b").alias("b"))
-    links = materialize(_verified(pairs, sets, similarity))
-    members = members.join(smallest_linked(links), "id", "left").withColumn("class", F.coalesce("class", "id"))
-    opened = []
-    while not (members := materialize(_open_buckets(members))).isEmpty():
-        opened.append(members)
-        members = _split(members, bands)
-    if opened:
-        # Texts that meet in buckets of several passes are compared once.
-        links = links.unionByName(materialize(_verified(_pairs(reduce(DataFrame.unionByName, opened)), sets, similarity)))
-    classes = smallest_linked(links)
-
-    of_text = texts.join(classes, "id", "left").select("copy", F.coalesce("class", "id").alias("class_id"))
+    first = smallest_linked(_verified(pairs.select("a", "b", F.col("a").alias("class_a"), F.col("b").alias("class_b")), sets, similarity))
+    members = materialize(_open_buckets(_relabelled(members, first)))
+    second = smallest_linked(_verified(_small_bucket_pairs(members), sets, similarity))
+    crowd = _relabelled(members.where(F.col("size") > SMALL_BUCKET).drop("size"), second)
+    crowd = _open_buckets(crowd).select("id", "class").distinct()
+    rare = materialize(_rare_shingles(sets.join(crowd, "id"), frequencies, similarity))
+    third = smallest_linked(_verified(_crowd_pairs(rare, similarity), sets, similarity))
+
+    of_text = texts.select("copy", F.col("id").alias("class"))
+    for classes in (first, second, third):
+        of_text = _relabelled(of_text, classes)
+    of_text = of_text.withColumnRenamed("class", "class_id")
     return signed.select("id", "copy").join(of_text, "copy").select(F.col("id").alias(id_col), "class_id")
 
 

@@ -38,6 +38,16 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(set(expected.values()))
 
 
+def test_near_duplicates_are_found_in_a_crowd_that_shares_a_passage(spark):
+    # Made-up texts: any two have a similarity of about 0.7, those of a pair slightly over 0.8.
+    passage, texts = words(1, 120), []
+    for pair in range(300):
+        own = words(5000 + pair, 26)
+        texts += [" ".join(passage + own), " ".join(passage + own[:14] + words(9000 + pair, 12))]
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, enumerate(texts))).collect()}
+    assert classes == {i: i - i % 2 for i in range(600)}
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicate_classes(documents(spark, [(1, "a")]).where("false")).count() == 0
 
