@@ -1,8 +1,12 @@
 """License scan: find texts that carry the wording of a license notice.
 
-A text block, here a line, matches a notice template when it holds at least a
-given share of the template's different words.  Comparing every block with
-every template is avoided by an exact set-similarity join:
+A text block matches a notice template when it holds at least a given share of
+the template's different words.  Blocks are overlapping runs of words, whatever
+the line breaks, so that wrapped notices count and words scattered over a long
+text don't.  A template is sought in blocks of two to four times its length,
+and a notice with no more words than half a block lies in one of them.
+Comparing every block with every template is avoided by an exact
+set-similarity join:
 
 * words are ordered by how often they occur in all blocks, rarest first;
 * a block and a template that overlap enough must share a word within their
@@ -54,7 +58,7 @@ TEMPLATES = (
 )
 CONTAINMENT = 0.85
 CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-NOT_WORD = r"[\x00-\x09\x0B-\x2F\x3A-\x60\x7B-\x7F]+"  # all ASCII but digits, small letters and line breaks
+NOT_WORD = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"  # all ASCII but digits and small letters
 
 
 def _spaces(text: Column) -> Column:
@@ -74,20 +78,41 @@ def _places(words: Column, phrase: str) -> Column:
     return F.when(F.contains(words, F.lit(f" {phrase} ")), found)
 
 
-def _scan(docs: DataFrame, text_col: str, phrases: Sequence[tuple[str, str]], vocabulary: Sequence[str]) -> DataFrame:
-    """One row for each document: word count, phrase places, and the template words of each line."""
+def _step(template: str) -> int:
+    """How many words apart the blocks for a template begin; each is twice as long."""
+    return 1 << len(template.split()).bit_length()
+
+
+def _needed(template: str, containment: float) -> int:
+    return ceil(containment * len(set(template.split())) - 1e-9)
+
+
+def _least(templates: Sequence[tuple[str, str]], containment: float) -> dict[int, int]:
+    """For each step the fewest words that one of its templates needs."""
+    steps = {_step(text) for text, _ in templates}
+    return {step: min(_needed(text, containment) for text, _ in templates if _step(text) == step) for step in sorted(steps)}
+
+
+def _blocks(known: str, step: int, least: int) -> Column:
+    """The different template words of each block with enough of them; ``known`` holds null for all other words."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(known) - step, F.lit(1)), F.lit(step))
+    tokens = F.transform(starts, lambda at: F.array_distinct(F.array_compact(F.slice(known, at, 2 * step))))
+    return F.transform(F.filter(tokens, lambda t: F.size(t) >= least), lambda t: F.struct(F.lit(step).alias("step"), t.alias("tokens")))
+
+
+def _scan(docs: DataFrame, text_col: str, phrases: Sequence[tuple[str, str]], templates: Sequence[tuple[str, str]], containment: float) -> DataFrame:
+    """One row for each document: word count, phrase places, and the template words of each block."""
     small = F.translate(F.coalesce(F.col(text_col), F.lit("")), CAPITALS, CAPITALS.lower())
-    lines = F.regexp_replace(small, NOT_WORD, " ")
-    known = F.array(*[F.lit(w) for w in vocabulary])
+    vocabulary = sorted({w for text, _ in templates for w in text.split()})
     return (
-        docs.select("*", lines.alias("lines"))
-        .select("*", F.concat(F.lit(" "), F.trim(F.regexp_replace("lines", r"[ \n]+", " ")), F.lit(" ")).alias("words"))
+        docs.select("*", F.concat(F.lit(" "), F.trim(F.regexp_replace(small, NOT_WORD, " ")), F.lit(" ")).alias("words"))
+        .select("*", F.transform(F.split(F.trim("words"), " "), lambda w: F.when(w.isin(vocabulary), w)).alias("known"))
         .select(
             F.monotonically_increasing_id().alias("row"),
             F.col("id"),
             F.when(F.col("words") == "  ", 0).otherwise(_spaces(F.col("words")) - 1).cast("long").alias("n_words"),
             F.array(*[_places(F.col("words"), p) for p, _ in phrases]).alias("places"),
-            F.transform(F.split("lines", "\n"), lambda line: F.array_intersect(F.split(line, " "), known)).alias("blocks"),
+            F.concat(*[_blocks("known", step, least) for step, least in _least(templates, containment).items()]).alias("blocks"),
         )
     )
 
@@ -95,12 +120,12 @@ def _scan(docs: DataFrame, text_col: str, phrases: Sequence[tuple[str, str]], vo
 def contained_templates(blocks: DataFrame, templates: Sequence[tuple[str, str]], containment: float) -> DataFrame:
     """(row, label, share) for each template of which a block holds the required share of words.
 
-    ``blocks`` has ``row`` and ``tokens``, the different template words of one block.
+    ``blocks`` has ``row``, ``step``, and ``tokens``, the different template words of one block.
+    A template is only compared with the blocks of its own step.
     """
     spark = blocks.sparkSession
-    sets = [(i, label, sorted(set(text.split()))) for i, (text, label) in enumerate(templates)]
-    needed = [(i, label, words, ceil(containment * len(words) - 1e-9)) for i, label, words in sets]
-    least = min(n for *_, n in needed)
+    needed = [(_step(text), i, label, sorted(set(text.split())), _needed(text, containment)) for i, (text, label) in enumerate(templates)]
+    least = F.coalesce(*[F.when(F.col("step") == step, n) for step, n in _least(templates, containment).items()])
     blocks = blocks.where(F.size("tokens") >= least)
     # One row per template word at most: small whatever the documents are.
     counts = dict(blocks.select(F.explode("tokens").alias("w")).groupBy("w").count().collect())
@@ -109,21 +134,21 @@ def contained_templates(blocks: DataFrame, templates: Sequence[tuple[str, str]],
         return sorted(words, key=lambda w: (counts.get(w, 0), w))
 
     order = F.array(*[F.lit(w) for w in rare_first({w for *_, words, _ in needed for w in words})])
-    ordered = blocks.select("row", F.array_intersect(order, "tokens").alias("tokens"))
+    ordered = blocks.select("row", "step", F.array_intersect(order, "tokens").alias("tokens"))
     prefix = F.slice("tokens", F.lit(1), F.size("tokens") - (least - 1))
-    block_side = ordered.select("row", "tokens", F.posexplode(prefix).alias("at", "word"))
+    block_side = ordered.select("row", "step", "tokens", F.posexplode(prefix).alias("at", "word"))
     index = [
-        (word, at, i, label, rare_first(words), n)
-        for i, label, words, n in needed
+        (word, step, at, i, label, rare_first(words), n)
+        for step, i, label, words, n in needed
         for at, word in enumerate(rare_first(words)[: len(words) - n + 1])
     ]
     template_side = spark.createDataFrame(
-        index, "word string, template_at int, template int, label string, template_words array<string>, needed int"
+        index, "word string, step int, template_at int, template int, label string, template_words array<string>, needed int"
     )
     after = F.least(F.size("tokens") - F.col("at"), F.size("template_words") - F.col("template_at"))
     overlap = F.size(F.array_intersect("tokens", "template_words"))
     return (
-        block_side.join(F.broadcast(template_side), "word")
+        block_side.join(F.broadcast(template_side), ["word", "step"])
         .where((F.size("tokens") >= F.col("needed")) & (F.least("at", "template_at") + after >= F.col("needed")))
         .where(overlap >= F.col("needed"))
         .groupBy("row", "label")
@@ -142,12 +167,11 @@ def scan_licenses(
     """One row for each document with the license labels found in it.
 
     ``score`` is 1 where a phrase stands, else the largest share of a
-    matching template's words that one line holds, else 0.
+    matching template's words that one block holds, else 0.
     """
-    vocabulary = sorted({w for text, _ in templates for w in text.split()})
     source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    scanned = materialize(_scan(source, "text", phrases, vocabulary))
-    blocks = scanned.select("row", F.explode("blocks").alias("tokens"))
+    scanned = materialize(_scan(source, "text", phrases, templates, containment))
+    blocks = scanned.select("row", F.inline("blocks"))
     matches = (
         contained_templates(blocks, templates, containment)
         .groupBy("row")

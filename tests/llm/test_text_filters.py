@@ -70,3 +70,14 @@ def test_license_phrases_and_templates(spark):
     assert [(rows[i].labels, rows[i].score, rows[i].first_word) for i in (3, 4, 5, 6)] == [("", 0.0, None)] * 4
     assert [rows[i].n_words for i in (4, 5, 6)] == [0, 0, 10_000]
     assert scan_licenses(documents(spark, texts).where(F.lit(False))).count() == 0
+
+
+def test_license_notices_count_when_wrapped_but_not_when_scattered(spark):
+    texts = [
+        "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe",
+        prose(4, 37) + "\n * Redistribution and use in source and binary forms, with or without\n * modification, are permitted provided that",
+        f"all {prose(5, 300)} rights {prose(6, 300)} reserved",
+        prose(7, 301) + " All rights\nreserved. " + prose(8, 50),
+    ]
+    labels = {r.doc_id: r.labels for r in scan_licenses(documents(spark, texts)).collect()}
+    assert labels == {0: "gpl", 1: "bsd", 2: "", 3: "all-rights-reserved"}
