@@ -1,4 +1,4 @@
-"""Tree models on Spark ML: label indexing, training, prediction, importances, stumps.
+"""Models on Spark ML: label indexing, training, prediction, importances, stumps.
 
 Labels are indexed on the training rows by descending frequency (ties in
 alphabetical order), predictions are decoded back to class names, and the
@@ -11,14 +11,19 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark import StorageLevel, keyword_only
+from pyspark.ml import Estimator, Model, Pipeline, PipelineModel
 from pyspark.ml.classification import DecisionTreeClassifier, RandomForestClassifier
 from pyspark.ml.feature import StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols, HasLabelCol, HasPredictionCol
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tabclass.operators.neighbors import knn_classify
+from tabclass.sources.workspace import materialize
+
 LABEL_INDEX = "_label_index"
 FEATURE_VECTOR = "_features"
 
@@ -29,6 +34,8 @@ MAX_CLASSES = 10_000
 # Partitions of the rows a model is trained on.
 LAYOUT_PARTITIONS = 32
 
+ESTIMATORS = {"decision_tree": DecisionTreeClassifier, "random_forest": RandomForestClassifier}
+
 
 @dataclass
 class TrainedModel:
@@ -63,32 +70,23 @@ def stable_layout(df: DataFrame, key_cols: Sequence[str], order_cols: Sequence[s
     return df.repartition(partitions, *key_cols).sortWithinPartitions(*key_cols, *order_cols)
 
 
-def fit_classifier(
+def fit_classifiers(
     train: DataFrame,
     feature_cols: Sequence[str],
     label_col: str,
-    kind: str,
-    params: Mapping[str, object],
+    candidates: Sequence[tuple[str, Mapping[str, object]]],
     key_cols: Sequence[str] = (),
     partitions: int = LAYOUT_PARTITIONS,
-) -> TrainedModel:
-    """Fit a 'decision_tree' or 'random_forest' on ``train``.
+) -> list[TrainedModel]:
+    """Fit a model for each (kind, settings) of ``candidates`` on the same stored layout of ``train``.
 
-    With ``key_cols``, the model depends on the rows and on ``partitions``
-    alone, not on session settings; raise it for tables beyond some 100 GB.
-
-    The label index is learned from the training rows only.
+    A kind is 'decision_tree' or 'random_forest'.  With ``key_cols``, a model
+    depends on the rows and on ``partitions`` alone, not on session settings;
+    raise it for tables beyond some 100 GB.  The label index is learned from
+    the training rows only.
     """
-    if kind == "decision_tree":
-        estimator = DecisionTreeClassifier(labelCol=LABEL_INDEX, featuresCol=FEATURE_VECTOR, **params)
-    elif kind == "random_forest":
-        estimator = RandomForestClassifier(labelCol=LABEL_INDEX, featuresCol=FEATURE_VECTOR, **params)
-    else:
-        raise ValueError(f"unknown model kind {kind!r}")
-    indexer = StringIndexer(
-        inputCol=label_col, outputCol=LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="error"
-    )
-    assembler = VectorAssembler(inputCols=list(feature_cols), outputCol=FEATURE_VECTOR, handleInvalid="error")
+    if unknown := {kind for kind, _ in candidates} - set(ESTIMATORS):
+        raise ValueError(f"unknown model kind {unknown.pop()!r}")
     rows = train.select(*key_cols, *feature_cols, label_col).where(F.col(label_col).isNotNull())
     if key_cols:
         rows = stable_layout(rows, key_cols, [*feature_cols, label_col], partitions)
@@ -96,11 +94,28 @@ def fit_classifier(
     # rows; keep them so the input is computed once.
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        pipeline = Pipeline(stages=[indexer, assembler, estimator]).fit(rows)
+        indexer = StringIndexer(
+            inputCol=label_col, outputCol=LABEL_INDEX, stringOrderType="frequencyDesc", handleInvalid="error"
+        ).fit(rows)
+        assembler = VectorAssembler(inputCols=list(feature_cols), outputCol=FEATURE_VECTOR, handleInvalid="error")
+        vectors = assembler.transform(indexer.transform(rows))
+        models = [ESTIMATORS[kind](labelCol=LABEL_INDEX, featuresCol=FEATURE_VECTOR, **params).fit(vectors) for kind, params in candidates]
     finally:
         rows.unpersist()
-    labels = list(pipeline.stages[0].labels)
-    return TrainedModel(pipeline, labels, list(feature_cols))
+    return [TrainedModel(PipelineModel([indexer, assembler, model]), list(indexer.labels), list(feature_cols)) for model in models]
+
+
+def fit_classifier(
+    train: DataFrame,
+    feature_cols: Sequence[str],
+    label_col: str,
+    kind: str,
+    params: Mapping[str, object],
+    key_cols: Sequence[str] = (),
+    partitions: int = LAYOUT_PARTITIONS,
+) -> TrainedModel:
+    """Fit one model on ``train``; see ``fit_classifiers``."""
+    return fit_classifiers(train, feature_cols, label_col, [(kind, params)], key_cols, partitions)[0]
 
 
 def predict(
@@ -121,6 +136,70 @@ def predict(
     return scored.select(*cols)
 
 
+class _NeighborParams(HasInputCols, HasLabelCol, HasPredictionCol):
+    """Settings shared by the nearest-neighbour estimator and its model."""
+
+    tieCols = Param(Params._dummy(), "tieCols", "columns that order neighbours at the same distance", TypeConverters.toListString)
+    k = Param(Params._dummy(), "k", "number of neighbours that vote", TypeConverters.toInt)
+
+
+class NearestNeighborClassifier(Estimator, _NeighborParams):
+    """Nearest-neighbour voting as a pipeline stage, so that it can stand where a tree model does.
+
+    ``fit`` stores the training rows once; every later ``transform`` reads them.
+    """
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, labelCol="label", tieCols=None, k=3, predictionCol="prediction"):
+        super().__init__()
+        self._set(**{name: value for name, value in self._input_kwargs.items() if value is not None})
+        self._setDefault(labelCol="label", k=3, predictionCol="prediction")
+
+    def _fit(self, dataset: DataFrame) -> NearestNeighborModel:
+        columns = [*self.getInputCols(), *self.getOrDefault("tieCols"), self.getLabelCol()]
+        return self._copyValues(NearestNeighborModel(materialize(dataset.select(*dict.fromkeys(columns)))))
+
+
+class NearestNeighborModel(Model, _NeighborParams):
+    """The stored training rows of a fitted ``NearestNeighborClassifier``."""
+
+    def __init__(self, train: DataFrame):
+        super().__init__()
+        self.train = train
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        return knn_classify(
+            dataset, self.train, self.getInputCols(), self.getLabelCol(), self.getOrDefault("tieCols"),
+            k=self.getOrDefault("k"), prediction_col=self.getPredictionCol(),
+        )
+
+
+def fit_predict(
+    train: DataFrame,
+    test: DataFrame,
+    feature_cols: Sequence[str],
+    label_col: str,
+    kind: str,
+    params: Mapping[str, object],
+    key_cols: Sequence[str],
+    prediction_col: str = "prediction",
+) -> DataFrame:
+    """Key and true class of each test row with the class that a model trained on ``train`` predicts.
+
+    ``kind`` is 'decision_tree', 'random_forest' or 'knn'; ``params`` are that
+    model's settings.  Neighbours at the same distance are ordered by key, then
+    class.  Repeated test rows are predicted one by one.
+    """
+    keep = [*key_cols, label_col]
+    if kind != "knn":
+        return predict(fit_classifier(train, feature_cols, label_col, kind, params, key_cols=key_cols), test, keep, prediction_col)
+    stage = NearestNeighborClassifier(
+        inputCols=list(feature_cols), labelCol=label_col, tieCols=keep, predictionCol=prediction_col, **params
+    )
+    model = Pipeline(stages=[stage]).fit(train)
+    return model.transform(test.select(*keep, *feature_cols)).select(*keep, prediction_col)
+
+
 def feature_importances(model: TrainedModel, rank_col: str = "rank") -> DataFrame:
     """Every feature with its impurity importance (summing to 1) and rank.
 

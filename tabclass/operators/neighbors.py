@@ -1,47 +1,26 @@
 """Exact k-nearest-neighbour search and classification on Spark.
 
-Three strategies return identical neighbours:
-
-``"blocked"`` (default)
-    Distinct query vectors get an id that is materialised once.  Identical
-    training rows collapse into one row with a count (partial aggregation,
-    so a row repeated a million times is one row), and each unique row goes
-    to the training block given by a hash of its content.  Query vectors are
-    hashed into query blocks; every (query block, training block) pair is one
-    task of a cogrouped ``applyInPandas`` that computes the exact distance
-    matrix with a BLAS product in bounded chunks and keeps each query's local
-    top k.  A window over the query id, limited per partition before its
-    shuffle, merges the block-local lists.  Block counts are sized from the
-    row counts: each task sees about ``pairs_per_task`` pairs and at most
-    ``max_block_rows`` rows per side, each side is copied about
-    sqrt(blocks) times, and each block pair gets its own shuffle partition.
-    No pair ever becomes a row.
-
-``"grid"`` (pure DataFrame operators)
-    Distinct query vectors get an id that is materialised once.  Training
-    rows are placed in cells of a coarse grid over a few projections of the
-    features (sums of feature groups), stored partitioned by cell.  Each pass
-    joins every unresolved query with the cells of a growing box around its
-    own cell (only the new shell of cells, merged with the best rows found so
-    far), ranks candidates with a window that Spark limits per partition
-    before the shuffle, and checks a lower bound: by Cauchy-Schwarz, a row
-    whose projection differs by ``m`` in a group of ``n`` features is at least
-    ``m*m/n`` away, so once the k-th candidate is nearer than the box margin
-    allows, no unexplored row can displace it.  Resolved queries leave; the
-    rest go to the next, larger box.  The last box covers the whole grid, so
-    the result is always exact.  All work is joins, windows and built-in
-    expressions; nothing is collected and no query meets every training row
-    unless the data leaves no other choice.
-
-``"cross"``
-    Every query meets every training row through a cross join, every pair a
-    row.  Meant only for tiny inputs and as the baseline the other
-    strategies are tested against.
+Distinct query vectors get an id that is stored once.  Identical training rows
+collapse into one row with a count, so a row repeated a million times is one
+row.  Both sides are hashed into blocks, and every pair of a query block and a
+training block is one task of a cogrouped ``applyInPandas``.  The task sorts
+its rows into boxes and skips each box that lies farther away than a query's
+k-th neighbour so far (``functions.nearest``), which leaves about a third of
+the pairs to compare and fewer in larger blocks.  A window over the query id,
+limited per partition before its shuffle, merges the lists of the blocks.  No
+pair that isn't a result ever becomes a row.
+
+``strategy="cross"`` joins every query with every training row instead.  It is
+meant for tiny inputs and as the baseline that the search is tested against.
 
 Neighbour order is (distance, *tie columns); a vote keeps the label held by
 most neighbours, ties to the smallest label.  With fewer than k training
 rows, all of them are neighbours.  Identical query vectors share a search,
 so repeated query rows cost nothing extra and each still gets its own rows.
+
+With ``apart_col``, a training row is never the neighbour of a query with the
+same value in that column: a player isn't compared with itself, or a row not
+with its own fold.  Null values keep nothing apart.
 """
 
 from __future__ import annotations
@@ -55,307 +34,76 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tabclass.functions.distance import squared_distance
+from tabclass.functions.blocks import GROUP, nearest_of_block, pairs_of_block, payload_names, query_names, train_names
 from tabclass.sources.workspace import storage_root
 
 
 @dataclass(frozen=True)
 class BlockOptions:
-    """Sizing of the blocked search.  None of them changes the result."""
+    """Sizing of the search.  None of it changes the result.
+
+    A task compares up to ``max_pairs`` pairs of at most ``max_block_rows``
+    rows on either side.  Smaller inputs are spread over the cores as long as
+    a task keeps ``min_pairs``.
+    """
 
-    pairs_per_task: float = 5e7
+    min_pairs: float = 5e7
+    max_pairs: float = 1e10
     tasks_per_core: int = 2
     max_block_rows: int = 200_000
-    matrix_cells: int = 1_000_000
     max_partitions: int = 20_000
 
 
-@dataclass(frozen=True)
-class GridOptions:
-    """Tuning of the grid search.  None of them changes the result."""
-
-    groups: int = 3
-    rows_per_cell: float = 24.0
-    max_cells_per_dim: int = 48
-    first_radius: int = 1
-
-
-def _qcols(d: int) -> list[str]:
-    return [f"_q{i}" for i in range(d)]
-
-
-def _tcols(d: int) -> list[str]:
-    return [f"_t{i}" for i in range(d)]
-
-
-def _pcols(n: int) -> list[str]:
-    return [f"_p{i}" for i in range(n)]
-
-
-def _feature_groups(d: int, groups: int) -> list[list[int]]:
-    g = max(1, min(groups, d))
-    bounds = [round(i * d / g) for i in range(g + 1)]
-    return [list(range(bounds[i], bounds[i + 1])) for i in range(g)]
-
-
-def _group_sum(cols: Sequence[str], idx: Sequence[int]) -> Column:
-    total = F.col(cols[idx[0]]).cast("double")
-    for i in idx[1:]:
-        total = total + F.col(cols[i]).cast("double")
-    return total
+def _rank_window(tie_count: int) -> Window:
+    return Window.partitionBy("_qid").orderBy("_dist", *payload_names(tie_count))
 
 
-def _rank_window(tie_count: int) -> Window:
-    return Window.partitionBy("_qid").orderBy("_dist", *_pcols(tie_count))
+def _group(apart_col: str | None) -> list[Column]:
+    return [F.col(apart_col).alias(GROUP)] if apart_col else []
 
 
-def _distinct_queries(queries: DataFrame, feature_cols: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+def _distinct_queries(queries: DataFrame, feature_cols: Sequence[str], apart_col: str | None) -> tuple[DataFrame, DataFrame]:
     """Query rows with renamed features, and their distinct vectors with a stored id."""
-    d = len(feature_cols)
+    names = query_names(len(feature_cols))
     renamed = queries.select(
         *[F.col(c) for c in queries.columns if c not in feature_cols],
-        *[F.col(f).alias(q) for f, q in zip(feature_cols, _qcols(d))],
-    )
-    vectors = (
-        renamed.select(*_qcols(d))
-        .distinct()
-        .withColumn("_qid", F.monotonically_increasing_id())
-        .checkpoint()
+        *[F.col(f).alias(q) for f, q in zip(feature_cols, names)],
+        *_group(apart_col),
     )
-    return renamed, vectors
+    vectors = renamed.select(*names, *([GROUP] if apart_col else [])).distinct()
+    return renamed, vectors.withColumn("_qid", F.monotonically_increasing_id()).checkpoint()
 
 
-def _train_side(train: DataFrame, feature_cols: Sequence[str], payload: Sequence[str]) -> DataFrame:
-    d = len(feature_cols)
+def _train_side(train: DataFrame, feature_cols: Sequence[str], payload: Sequence[str], apart_col: str | None) -> DataFrame:
     return train.select(
-        *[F.col(f).alias(t) for f, t in zip(feature_cols, _tcols(d))],
-        *[F.col(c).alias(p) for c, p in zip(payload, _pcols(len(payload)))],
+        *[F.col(f).alias(t) for f, t in zip(feature_cols, train_names(len(feature_cols)))],
+        *[F.col(c).alias(p) for c, p in zip(payload, payload_names(len(payload)))],
+        *_group(apart_col),
     )
 
 
 def _cross_topk(vectors: DataFrame, train: DataFrame, d: int, n_payload: int, k: int, dtype: str) -> DataFrame:
-    pairs = vectors.crossJoin(train).select(
-        "_qid", *_pcols(n_payload), squared_distance(_qcols(d), _tcols(d), dtype).alias("_dist")
-    )
-    return (
-        pairs.withColumn("_rank", F.row_number().over(_rank_window(n_payload)))
-        .where(F.col("_rank") <= k)
-    )
-
-
-def _grid_topk(
-    vectors: DataFrame, train: DataFrame, d: int, n_payload: int, k: int, dtype: str, opts: GridOptions
-) -> DataFrame | None:
-    spark = vectors.sparkSession
-    groups = _feature_groups(d, opts.groups)
-    tq, tt = _qcols(d), _tcols(d)
-    g = len(groups)
-    proj_t = [_group_sum(tt, idx).alias(f"_g{j}") for j, idx in enumerate(groups)]
-    stats = train.select(*proj_t).agg(
-        F.count(F.lit(1)).alias("n"),
-        *[F.min(f"_g{j}").alias(f"lo{j}") for j in range(g)],
-        *[F.max(f"_g{j}").alias(f"hi{j}") for j in range(g)],
-    ).first()
-    n_train = stats["n"]
-    if not n_train:
-        return None
-    cells = int(max(1, min(opts.max_cells_per_dim, round((n_train / opts.rows_per_cell) ** (1.0 / g)))))
-    lo = [float(stats[f"lo{j}"]) for j in range(g)]
-    width = [max((float(stats[f"hi{j}"]) - lo[j]) / cells, 1e-9) for j in range(g)]
-    norms = [float(len(idx)) for idx in groups]
-
-    def cell_of(proj: Column, j: int) -> Column:
-        raw = F.floor((proj - F.lit(lo[j])) / F.lit(width[j]))
-        return F.least(F.greatest(raw, F.lit(0)), F.lit(cells - 1)).cast("int")
-
-    def linear(coords: Sequence[Column]) -> Column:
-        total = coords[0].cast("bigint")
-        for j in range(1, g):
-            total = total + coords[j].cast("bigint") * F.lit(cells**j)
-        return total
-
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    train_cells = (
-        train.select(*tt, *_pcols(n_payload), *proj_t)
-        .withColumn("_cell", linear([cell_of(F.col(f"_g{j}"), j) for j in range(g)]))
-        .drop(*[f"_g{j}" for j in range(g)])
-        .repartition(partitions, "_cell")
-        .checkpoint()
-    )
-
-    pending = vectors.select(
-        "_qid",
-        *tq,
-        *[_group_sum(tq, idx).alias(f"_g{j}") for j, idx in enumerate(groups)],
-    )
-    pending = pending.select(
-        "*", *[cell_of(F.col(f"_g{j}"), j).alias(f"_c{j}") for j in range(g)]
-    ).checkpoint()
-    carry = None
-    results = []
-    prev = -1
-    radius = max(0, opts.first_radius)
-    while True:
-        # Cells of the box of half-width `radius` not explored by earlier passes.
-        shell = pending.select("_qid", *tq, *[f"_c{j}" for j in range(g)])
-        for j in range(g):
-            c = F.col(f"_c{j}")
-            shell = shell.withColumn(
-                f"_e{j}",
-                F.explode(F.sequence(F.greatest(c - radius, F.lit(0)), F.least(c + radius, F.lit(cells - 1)))),
-            )
-        ring = F.greatest(*[F.abs(F.col(f"_e{j}") - F.col(f"_c{j}")) for j in range(g)]) if g > 1 else F.abs(
-            F.col("_e0") - F.col("_c0")
-        )
-        shell = shell.where(ring > prev).select(
-            "_qid", *tq, linear([F.col(f"_e{j}") for j in range(g)]).alias("_cell")
-        )
-        cand = shell.join(train_cells, "_cell").select(
-            "_qid", *_pcols(n_payload), squared_distance(tq, tt, dtype).alias("_dist")
-        )
-        if carry is not None:
-            cand = cand.unionByName(carry)
-        top = cand.withColumn("_rank", F.row_number().over(_rank_window(n_payload))).where(F.col("_rank") <= k)
-        found = top.groupBy("_qid").agg(F.count(F.lit(1)).alias("_found"), F.max("_dist").alias("_kth"))
-
-        covers_all = F.lit(True)
-        bound_ok = F.col("_found") >= k
-        kth = F.col("_kth").cast("double")
-        for j in range(g):
-            c = F.col(f"_c{j}")
-            p = F.col(f"_g{j}")
-            low_open = c - radius > 0
-            high_open = c + radius < cells - 1
-            covers_all = covers_all & ~low_open & ~high_open
-            m_low = p - (F.lit(lo[j]) + (c - radius).cast("double") * F.lit(width[j]))
-            m_high = (F.lit(lo[j]) + (c + radius + 1).cast("double") * F.lit(width[j])) - p
-            slack = F.lit(1e-9)
-            need = kth * F.lit(norms[j]) * (F.lit(1.0) + slack) + slack
-            ok_low = ~low_open | ((m_low > 0) & (m_low * m_low > need))
-            ok_high = ~high_open | ((m_high > 0) & (m_high * m_high > need))
-            bound_ok = bound_ok & ok_low & ok_high
-        flags = (
-            pending.select("_qid", *[f"_c{j}" for j in range(g)], *[f"_g{j}" for j in range(g)])
-            .join(found, "_qid", "left")
-            .select("_qid", (covers_all | F.coalesce(bound_ok, F.lit(False))).alias("_done"))
-        )
-        marked = top.join(flags, "_qid").checkpoint()
-        results.append(marked.where(F.col("_done")).drop("_done"))
-        done_ids = flags.where(F.col("_done")).select("_qid")
-        pending = pending.join(done_ids, "_qid", "left_anti").checkpoint()
-        if pending.isEmpty():
-            break
-        carry = marked.where(~F.col("_done")).select("_qid", *_pcols(n_payload), "_dist")
-        prev = radius
-        radius = max(1, radius * 2)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    return out
-
-
-def _block_kernel(k: int, n_payload: int, d: int, mode: str, max_cells: int):
-    """The per-task search: exact top-k of one query block against one training block.
-
-    Self-contained (numpy and pandas only) so workers need nothing else
-    installed.  Training rows are first sorted by their tie columns, so among
-    equal distances the lower index is the earlier neighbour.  ``mode``:
-
-    * ``"int32"``: integer features small enough that a float32 BLAS product
-      is exact (every partial sum stays below 2**24);
-    * ``"int64"``: integer features, float64 product (exact below 2**53);
-    * ``"float"``: other features; the product shortlists candidates with a
-      margin and their distances are recomputed directly.
-    """
-
-    def run(qdf, tdf):
-        import numpy as np
-
-        pcols = [f"_p{i}" for i in range(n_payload)]
-        out_cols = ["_qid", *pcols, "_dist"]
-        exact = mode != "float"
-        if len(qdf) == 0 or len(tdf) == 0:
-            empty = tdf[pcols].iloc[0:0].copy()
-            empty.insert(0, "_qid", np.array([], dtype=np.int64))
-            empty["_dist"] = np.array([], dtype=np.int64 if exact else np.float64)
-            return empty[out_cols]
-        tdf = tdf.sort_values(pcols, kind="mergesort").reset_index(drop=True)
-        ftype = np.float32 if mode == "int32" else np.float64
-        qx = qdf[[f"_q{i}" for i in range(d)]].to_numpy(dtype=ftype)
-        tx = tdf[[f"_t{i}" for i in range(d)]].to_numpy(dtype=ftype)
-        qids = qdf["_qid"].to_numpy()
-        nt = len(tdf)
-        kk = min(k, nt)
-        counts = tdf["_copies"].to_numpy(dtype=np.int64)
-        tn = (tx * tx).sum(axis=1)
-        txt = np.ascontiguousarray(tx.T)
-        chunk = max(1, max_cells // nt)
-        picks, dists, owners = [], [], []
-        for start in range(0, len(qx), chunk):
-            q = qx[start:start + chunk]
-            approx = (q * q).sum(axis=1)[:, None] + tn[None, :]
-            approx -= 2 * (q @ txt)
-            part = np.argpartition(approx, kk - 1, axis=1)[:, :kk]
-            rows = np.arange(len(q))[:, None]
-            chosen = approx[rows, part]
-            kth = chosen.max(axis=1)
-            if exact:
-                bound = kth
-            else:
-                bound = kth + 1e-9 * ((q * q).sum(axis=1) + tn.max()) + 1e-12
-            crowded = (approx <= bound[:, None]).sum(axis=1) > kk
-            if exact:
-                sel_d = chosen.astype(np.float64)
-            else:
-                diff = tx[part] - q[:, None, :]
-                sel_d = (diff.astype(np.float64) ** 2).sum(axis=2)
-            order = np.lexsort((part, sel_d), axis=-1)
-            sel = np.take_along_axis(part, order, axis=1)
-            sel_d = np.take_along_axis(sel_d, order, axis=1)
-            for r in np.nonzero(crowded)[0]:
-                cand = np.nonzero(approx[r] <= bound[r])[0]
-                if exact:
-                    cd = approx[r, cand].astype(np.float64)
-                else:
-                    diff = tx[cand] - q[r]
-                    cd = (diff.astype(np.float64) ** 2).sum(axis=1)
-                o = np.lexsort((cand, cd))[:kk]
-                sel[r] = cand[o]
-                sel_d[r] = cd[o]
-            # Each unique row stands for ``copies`` identical rows; the first k
-            # slots always lie among the k nearest unique rows.
-            copies = counts[sel]
-            before = np.cumsum(copies, axis=1) - copies
-            take = np.clip(k - before, 0, copies).ravel()
-            picks.append(np.repeat(sel.ravel(), take))
-            dists.append(np.repeat(sel_d.ravel(), take))
-            owners.append(np.repeat(np.repeat(qids[start:start + chunk], kk), take))
-        chosen_rows = np.concatenate(picks)
-        out = tdf.iloc[chosen_rows][pcols].reset_index(drop=True)
-        out.insert(0, "_qid", np.concatenate(owners))
-        dist = np.concatenate(dists)
-        out["_dist"] = np.rint(dist).astype(np.int64) if exact else dist
-        return out[out_cols]
-
-    return run
+    if GROUP in vectors.columns:
+        other = train.withColumnRenamed(GROUP, "_other")
+        pairs = vectors.crossJoin(other).where(F.coalesce(F.col(GROUP) != F.col("_other"), F.lit(True)))
+    else:
+        pairs = vectors.crossJoin(train)
+    pairs = pairs.select("_qid", *payload_names(n_payload), squared_distance(query_names(d), train_names(d), dtype).alias("_dist"))
+    return pairs.withColumn("_rank", F.row_number().over(_rank_window(n_payload))).where(F.col("_rank") <= k)
 
 
 def _block_counts(n_q: int, n_t: int, parallel: int, opts: BlockOptions) -> tuple[int, int]:
     """Query and training block counts.
 
-    Every task sees about ``pairs_per_task`` pairs and at most
-    ``max_block_rows`` rows per side, so task memory stays bounded however
-    large the inputs grow; only the number of tasks grows.  With the total
-    fixed, splitting in proportion to sqrt of each side's size keeps the
-    copies of both sides (query rows x training blocks plus training rows x
-    query blocks) smallest.
+    Training rows are split only where a block would grow too large, since
+    larger blocks let more boxes be skipped; queries are split for the rest.
     """
     pairs = float(n_q) * float(n_t)
-    blocks = max(math.ceil(pairs / opts.pairs_per_task), opts.tasks_per_core * max(1, parallel))
-    q_blocks = max(1, min(n_q, blocks, round(math.sqrt(blocks * n_q / n_t))))
-    q_blocks = max(q_blocks, math.ceil(n_q / opts.max_block_rows))
-    t_blocks = max(1, min(n_t, math.ceil(blocks / q_blocks)))
-    t_blocks = max(t_blocks, math.ceil(n_t / opts.max_block_rows))
-    return int(q_blocks), int(t_blocks)
+    spread = min(opts.tasks_per_core * max(1, parallel), pairs / opts.min_pairs)
+    blocks = max(1, math.ceil(spread), math.ceil(pairs / opts.max_pairs))
+    t_blocks = math.ceil(n_t / opts.max_block_rows)
+    q_blocks = max(math.ceil(blocks / t_blocks), math.ceil(n_q / opts.max_block_rows))
+    return min(n_q, q_blocks), t_blocks
 
 
 def _largest_abs(cols: Sequence[str]) -> Column:
@@ -363,61 +111,53 @@ def _largest_abs(cols: Sequence[str]) -> Column:
     return values[0] if len(values) == 1 else F.greatest(*values)
 
 
-def _blocked_topk(
-    vectors: DataFrame,
-    train: DataFrame,
-    d: int,
-    n_payload: int,
-    k: int,
-    dtype: str,
-    opts: "BlockOptions",
-) -> DataFrame:
-    spark = vectors.sparkSession
-    q_sizes = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(_qcols(d))).alias("abs")).first()
-    t_sizes = train.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(_tcols(d))).alias("abs")).first()
-    unique = train.groupBy(*_tcols(d), *_pcols(n_payload)).agg(F.count(F.lit(1)).alias("_copies"))
-    n_q, n_t = q_sizes["n"], t_sizes["n"]
-    if n_q == 0 or n_t == 0:
-        return None
-    mode = "float"
-    if dtype == "bigint":
-        largest = float(max(q_sizes["abs"] or 0, t_sizes["abs"] or 0))
-        # |q|^2 + |t|^2 and 2 q.t are integers below 2 * d * largest^2.
-        span = 2.0 * d * largest * largest
-        mode = "int32" if span < 2**24 else "int64" if span < 2**53 else "float"
-    q_blocks, t_blocks = _block_counts(n_q, n_t, spark.sparkContext.defaultParallelism, opts)
+def _mode(dtype: str, d: int, *largest: float | None) -> str:
+    """``int32`` or ``int64`` where whole numbers stay exact in a 32 or 64-bit product, else ``float``."""
+    if dtype != "bigint":
+        return "float"
+    # |q|^2 + |t|^2 and 2 q.t are whole numbers of at most this size.
+    span = 2.0 * d * float(max(x or 0 for x in largest)) ** 2
+    return "int32" if span < 2**24 else "int64" if span < 2**53 else "float"
+
+
+def _block_pairs(vectors: DataFrame, unique: DataFrame, blocks: tuple[int, int], opts: BlockOptions):
+    """Both sides, copied to each block pair they take part in and grouped by it.
+
+    The block of a row depends on its content alone, so a task that runs again
+    cannot move it.
+    """
+    q_blocks, t_blocks = blocks
     q_side = vectors.select(
-        "_qid", *_qcols(d),
+        "*",
         F.pmod(F.xxhash64("_qid"), F.lit(q_blocks)).cast("int").alias("_qb"),
         F.explode(F.sequence(F.lit(0), F.lit(t_blocks - 1))).alias("_tb"),
     )
-    # Identical training rows travel as one row with a count, so a block is
-    # a pure function of the row's content (a recomputed task cannot move a
-    # row) and no repeated row can pile into one block.
     t_side = unique.select(
         "*",
-        F.pmod(F.xxhash64(*_tcols(d), *_pcols(n_payload)), F.lit(t_blocks)).cast("int").alias("_tb"),
+        F.pmod(F.xxhash64(*unique.columns), F.lit(t_blocks)).cast("int").alias("_tb"),
         F.explode(F.sequence(F.lit(0), F.lit(q_blocks - 1))).alias("_qb"),
     )
-    payload_fields = [f for f in train.schema.fields if f.name in _pcols(n_payload)]
-    schema = StructType(
-        [StructField("_qid", LongType(), False)]
-        + [StructField(f.name, f.dataType, True) for f in payload_fields]
-        + [StructField("_dist", LongType() if mode != "float" else DoubleType(), True)]
-    )
-    kernel = _block_kernel(k, n_payload, d, mode, opts.matrix_cells)
-    # The block pairs are few bytes but much work: pin their shuffle to about
-    # one partition per pair (an explicit count is not coalesced by adaptive
-    # execution), so the pairs spread over all cores.
+    # The block pairs are few bytes but much work: an explicit count, which
+    # adaptive execution leaves alone, spreads them over all cores.
     parts = int(min(q_blocks * t_blocks, opts.max_partitions))
-    q_side = q_side.repartition(parts, "_qb", "_tb")
-    t_side = t_side.repartition(parts, "_qb", "_tb")
-    local = (
-        q_side.groupBy("_qb", "_tb")
-        .cogroup(t_side.groupBy("_qb", "_tb"))
-        .applyInPandas(lambda a, b: kernel(a.drop(columns=["_qb", "_tb"]), b.drop(columns=["_qb", "_tb"])),
-                       schema)
-    )
+    sides = (side.repartition(parts, "_qb", "_tb").groupBy("_qb", "_tb") for side in (q_side, t_side))
+    return next(sides).cogroup(next(sides))
+
+
+def _blocked_topk(
+    vectors: DataFrame, train: DataFrame, d: int, n_payload: int, k: int, dtype: str, opts: BlockOptions
+) -> DataFrame | None:
+    q_sizes = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(query_names(d))).alias("abs")).first()
+    t_sizes = train.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(train_names(d))).alias("abs")).first()
+    if not q_sizes["n"] or not t_sizes["n"]:
+        return None
+    mode = _mode(dtype, d, q_sizes["abs"], t_sizes["abs"])
+    blocks = _block_counts(q_sizes["n"], t_sizes["n"], vectors.sparkSession.sparkContext.defaultParallelism, opts)
+    unique = train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    payload = [StructField(f.name, f.dataType, True) for f in train.schema.fields if f.name in payload_names(n_payload)]
+    distance = StructField("_dist", DoubleType() if mode == "float" else LongType(), True)
+    schema = StructType([StructField("_qid", LongType(), False), *payload, distance])
+    local = _block_pairs(vectors, unique, blocks, opts).applyInPandas(nearest_of_block(k, n_payload, d, mode), schema)
     local = local.withColumn("_dist", F.col("_dist").cast(dtype))
     return local.withColumn("_rank", F.row_number().over(_rank_window(n_payload))).where(F.col("_rank") <= k)
 
@@ -430,32 +170,34 @@ def _topk(
     k: int,
     dtype: str,
     strategy: str,
-    opts: GridOptions | BlockOptions | None,
+    opts: BlockOptions | None,
+    apart_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     if k < 1:
         raise ValueError("k must be at least 1")
+    if strategy not in ("blocked", "cross"):
+        raise ValueError(f"unknown strategy {strategy!r}")
     storage_root(queries.sparkSession)
     d = len(feature_cols)
-    renamed, vectors = _distinct_queries(queries, feature_cols)
-    t = _train_side(train, feature_cols, payload)
-    if strategy == "cross":
-        top = _cross_topk(vectors, t, d, len(payload), k, dtype)
-    elif strategy == "blocked":
-        top = _blocked_topk(vectors, t, d, len(payload), k, dtype, opts or BlockOptions())
-    elif strategy == "grid":
-        top = _grid_topk(vectors, t, d, len(payload), k, dtype, opts or GridOptions())
-    else:
-        raise ValueError(f"unknown strategy {strategy!r}")
-    if top is None:
-        top = _cross_topk(vectors, t, d, len(payload), k, dtype)
-    return renamed, vectors, top
+    renamed, vectors = _distinct_queries(queries, feature_cols, apart_col)
+    t = _train_side(train, feature_cols, payload, apart_col)
+    top = _blocked_topk(vectors, t, d, len(payload), k, dtype, opts or BlockOptions()) if strategy == "blocked" else None
+    return renamed, vectors, _cross_topk(vectors, t, d, len(payload), k, dtype) if top is None else top
+
+
+def _per_row(renamed: DataFrame, vectors: DataFrame, found: DataFrame, d: int) -> DataFrame:
+    """Each query row with what was found for its vector."""
+    if GROUP not in vectors.columns:
+        return renamed.join(vectors, query_names(d)).join(found, "_qid").drop("_qid")
+    same = [renamed[c] == vectors[c] for c in query_names(d)] + [renamed[GROUP].eqNullSafe(vectors[GROUP])]
+    return renamed.join(vectors, same).select(*[renamed[c] for c in renamed.columns if c != GROUP], "_qid").join(found, "_qid").drop("_qid")
 
 
 def _restore(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
     d = len(feature_cols)
     return df.select(
-        *[F.col(q).alias(f) if q in df.columns else F.col(q) for q, f in zip(_qcols(d), feature_cols)],
-        *[c for c in df.columns if c not in _qcols(d)],
+        *[F.col(q).alias(f) if q in df.columns else F.col(q) for q, f in zip(query_names(d), feature_cols)],
+        *[c for c in df.columns if c not in query_names(d)],
     )
 
 
@@ -470,7 +212,8 @@ def nearest_neighbors(
     rank_col: str = "rank",
     dtype: str = "bigint",
     strategy: str = "blocked",
-    options: GridOptions | BlockOptions | None = None,
+    options: BlockOptions | None = None,
+    apart_col: str | None = None,
 ) -> DataFrame:
     """The k nearest training rows of every query row.
 
@@ -480,15 +223,15 @@ def nearest_neighbors(
     repeated or not, gets its own list.
     """
     payload = list(train_cols)
-    renamed, vectors, top = _topk(queries, train, feature_cols, payload, k, dtype, strategy, options)
+    renamed, vectors, top = _topk(queries, train, feature_cols, payload, k, dtype, strategy, options, apart_col)
     lists = top.select(
         "_qid",
         F.col("_rank").cast("int").alias(rank_col),
-        *[F.col(p).alias(f"{prefix}{c}") for p, c in zip(_pcols(len(payload)), payload)],
+        *[F.col(p).alias(f"{prefix}{c}") for p, c in zip(payload_names(len(payload)), payload)],
         F.col("_dist").alias(distance_col),
     )
     d = len(feature_cols)
-    out = renamed.join(vectors, _qcols(d)).join(lists, "_qid").drop("_qid")
+    out = _per_row(renamed, vectors, lists, d)
     return _restore(out, feature_cols).select(*queries.columns, *[c for c in lists.columns if c != "_qid"])
 
 
@@ -509,7 +252,8 @@ def neighbor_votes(
     votes_col: str = "votes",
     dtype: str = "bigint",
     strategy: str = "blocked",
-    options: GridOptions | BlockOptions | None = None,
+    options: BlockOptions | None = None,
+    apart_col: str | None = None,
 ) -> DataFrame:
     """Per query row and label among its k nearest neighbours: the vote count.
 
@@ -517,12 +261,12 @@ def neighbor_votes(
     may be among them).
     """
     payload = list(tie_cols) if label_col in tie_cols else [*tie_cols, label_col]
-    renamed, vectors, top = _topk(queries, train, feature_cols, payload, k, dtype, strategy, options)
+    renamed, vectors, top = _topk(queries, train, feature_cols, payload, k, dtype, strategy, options, apart_col)
     votes = _votes_by_vector(top, payload.index(label_col)).select(
         "_qid", F.col("_label").alias(label_col), F.col("_votes").alias(votes_col)
     )
     d = len(feature_cols)
-    out = renamed.join(vectors, _qcols(d)).join(votes, "_qid").drop("_qid")
+    out = _per_row(renamed, vectors, votes, d)
     return _restore(out, feature_cols).select(*queries.columns, label_col, votes_col)
 
 
@@ -537,7 +281,8 @@ def knn_classify(
     nearest_col: str | None = None,
     dtype: str = "bigint",
     strategy: str = "blocked",
-    options: GridOptions | BlockOptions | None = None,
+    options: BlockOptions | None = None,
+    apart_col: str | None = None,
 ) -> DataFrame:
     """Every query row with the majority label of its k nearest training rows.
 
@@ -545,7 +290,7 @@ def knn_classify(
     smallest distance to any training row is added.
     """
     payload = list(tie_cols) if label_col in tie_cols else [*tie_cols, label_col]
-    renamed, vectors, top = _topk(queries, train, feature_cols, payload, k, dtype, strategy, options)
+    renamed, vectors, top = _topk(queries, train, feature_cols, payload, k, dtype, strategy, options, apart_col)
     votes = _votes_by_vector(top, payload.index(label_col))
     decided = votes.groupBy("_qid").agg(
         F.min_by("_label", F.struct((-F.col("_votes")).alias("v"), F.col("_label").alias("l"))).alias(
@@ -554,7 +299,7 @@ def knn_classify(
         F.min("_near").alias("_nearest"),
     )
     d = len(feature_cols)
-    out = renamed.join(vectors, _qcols(d)).join(decided, "_qid").drop("_qid")
+    out = _per_row(renamed, vectors, decided, d)
     out = _restore(out, feature_cols)
     cols = [*queries.columns, prediction_col]
     if nearest_col:
@@ -578,46 +323,44 @@ def cross_pair_distances(
     """
     d = len(feature_cols)
     q = queries.select(*[F.col(c) for c in queries.columns if c not in feature_cols],
-                       *[F.col(f).alias(n) for f, n in zip(feature_cols, _qcols(d))])
+                       *[F.col(f).alias(n) for f, n in zip(feature_cols, query_names(d))])
     t = train.select(*[F.col(c) for c in train.columns if c not in feature_cols],
-                     *[F.col(f).alias(n) for f, n in zip(feature_cols, _tcols(d))])
+                     *[F.col(f).alias(n) for f, n in zip(feature_cols, train_names(d))])
     pairs = q.crossJoin(t)
     return pairs.select(
-        *[c for c in pairs.columns if c not in _qcols(d) and c not in _tcols(d)],
-        squared_distance(_qcols(d), _tcols(d), dtype).alias("squared_distance"),
+        *[c for c in pairs.columns if c not in query_names(d) and c not in train_names(d)],
+        squared_distance(query_names(d), train_names(d), dtype).alias("squared_distance"),
     )
 
 
-@dataclass(frozen=True)
-class NearestNeighborClassifier:
-    """Estimator-style k-NN: ``fit`` keeps the training rows, ``transform`` classifies.
+def pairs_within(
+    left: DataFrame,
+    right: DataFrame,
+    feature_cols: Sequence[str],
+    limit: float,
+    keep_cols: Sequence[str],
+    apart_col: str | None = None,
+    prefixes: tuple[str, str] = ("left_", "right_"),
+    distance_col: str = "squared_distance",
+    options: BlockOptions | None = None,
+) -> DataFrame:
+    """Every pair of a left and a right row whose squared distance is at most ``limit``.
 
-    It gives k-NN the same fit-then-predict shape as the tree models, so a
-    caller can swap one model for another.  Fitting stores nothing but the
-    training DataFrame; all work happens in ``transform``.
+    Features are whole numbers.  The result has ``keep_cols`` of both rows,
+    with a prefix each, and their distance.  Rows far apart are never paired:
+    the same boxes that bound the neighbour search rule them out.  Repeated
+    rows are compared once and returned once; count them beforehand if their
+    number matters.
     """
-
-    feature_cols: tuple[str, ...]
-    label_col: str
-    tie_cols: tuple[str, ...]
-    k: int = 3
-    prediction_col: str = "prediction"
-    strategy: str = "blocked"
-
-    def fit(self, train: DataFrame) -> NearestNeighborModel:
-        return NearestNeighborModel(self, train)
-
-
-@dataclass(frozen=True)
-class NearestNeighborModel:
-    """The training rows of a fitted ``NearestNeighborClassifier``."""
-
-    params: NearestNeighborClassifier
-    train: DataFrame
-
-    def transform(self, df: DataFrame) -> DataFrame:
-        p = self.params
-        return knn_classify(
-            df, self.train, list(p.feature_cols), p.label_col, list(p.tie_cols), k=p.k,
-            prediction_col=p.prediction_col, strategy=p.strategy,
-        )
+    d, opts = len(feature_cols), options or BlockOptions()
+    _, vectors = _distinct_queries(left.select(*{*keep_cols, *feature_cols, *([apart_col] if apart_col else [])}), feature_cols, apart_col)
+    t = _train_side(right, feature_cols, keep_cols, apart_col).distinct()
+    sizes = [df.agg(F.count(F.lit(1)), F.max(_largest_abs(cols(d)))).first() for df, cols in ((vectors, query_names), (t, train_names))]
+    kept = [StructField(f"{prefixes[1]}{c}", right.schema[c].dataType, True) for c in keep_cols]
+    schema = StructType([StructField("_qid", LongType(), False), *kept, StructField(distance_col, LongType(), True)])
+    mode = _mode("bigint", d, *(s[1] for s in sizes))
+
+    blocks = _block_counts(max(sizes[0][0], 1), max(sizes[1][0], 1), left.sparkSession.sparkContext.defaultParallelism, opts)
+    found = _block_pairs(vectors, t, blocks, opts).applyInPandas(pairs_of_block(limit, len(keep_cols), d, mode, schema.names), schema)
+    mine = left.select(*[F.col(c).alias(f"{prefixes[0]}{c}") for c in keep_cols], *[F.col(f).alias(q) for f, q in zip(feature_cols, query_names(d))], *_group(apart_col))
+    return _per_row(mine.distinct(), vectors, found, d).drop(*query_names(d))

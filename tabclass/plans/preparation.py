@@ -11,7 +11,7 @@ from tabclass import presets
 from tabclass.functions.parsing import first_token
 from tabclass.operators import profile
 from tabclass.operators.prepare import FOOTBALL, cast_features, class_label, prepare, rejected_rows, stage_counts
-from tabclass.operators.upsert import merge_batch, read_current
+from tabclass.operators.upsert import merge_batch
 from tabclass.sources.splits import write_table
 from tabclass.sources.tables import drop_columns, read_csv_shards, require_columns, select_raw_ratings
 from tabclass.sources.workspace import work_path
@@ -170,7 +170,8 @@ def upsert_prepared_players(spark: SparkSession, data_dir: str, batches: int = 3
             cond = cond & (micros <= F.lit(upper))
         merge_batch(spark, path, prepared.where(cond), KEY, "ingested_at", [*FEATURES, LABEL], parts)
         lower = upper
-    return read_current(spark, path, parts).select(*KEY, "ingested_at", *FEATURES, LABEL)
+    stored = spark.read.schema(prepared.schema).parquet(path)
+    return stored.select(*KEY, "ingested_at", *FEATURES, LABEL)
 
 
 # ---------------------------------------------------------------------------

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tabclass import presets
 from tabclass.operators.prepare import prepare
-from tabclass.operators.upsert import merge_batch, read_current
+from tabclass.operators.upsert import merge_batch
 from tabclass.plans import knn, preparation, predictions, scouting, splitting, trees
 from tabclass.streaming.jobs import prepare_stream, run, table_stream
 
@@ -89,23 +89,19 @@ def test_merge_order_and_replays_do_not_matter(spark, small_dir):
     raw = spark.read.parquet(os.path.join(small_dir, "player_ratings.parquet"))
     rows = prepare(raw, extra_cols=["ingested_at"])
     a, b = rows.where(F.col("fifa_version") < 20), rows.where(F.col("fifa_version") >= 20)
+    early, late = rows.where(F.dayofyear("ingested_at") < 200), rows.where(F.dayofyear("ingested_at") >= 100)
     keys, ties = list(presets.KEY_COLS), [*presets.FEATURES, presets.LABEL_COL]
-    first = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
-    merge_batch(spark, first, a, keys, "ingested_at", ties)
-    merge_batch(spark, first, b, keys, "ingested_at", ties)
-    second = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
-    merge_batch(spark, second, b, keys, "ingested_at", ties)
-    merge_batch(spark, second, a, keys, "ingested_at", ties)
-    merge_batch(spark, second, b, keys, "ingested_at", ties)
-    x = Counter(map(tuple, read_current(spark, first).collect()))
-    y = Counter(map(tuple, read_current(spark, second).select(*read_current(spark, first).columns).collect()))
-    assert x == y
-    assert sum(x.values()) == rows.select(*keys).distinct().count()
-    third = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
-    for batch in (b, a, a):
-        merge_batch(spark, third, batch, keys, "ingested_at", ties, ["fifa_version"])
-    z = read_current(spark, third, ["fifa_version"]).select(*read_current(spark, first).columns)
-    assert Counter(map(tuple, z.collect())) == x
+
+    def merged(batches, parts):
+        path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
+        for batch in batches:
+            merge_batch(spark, path, batch, keys, "ingested_at", ties, parts)
+        return Counter(map(tuple, spark.read.parquet(path).select(*rows.columns).collect()))
+
+    first = merged((a, b), ["fifa_version"])
+    assert sum(first.values()) == rows.select(*keys).distinct().count()
+    assert merged((b, a, b), ["fifa_version"]) == first
+    assert merged((late, early, late), ["fifa_version", "fifa_update"]) == first
 
 
 def test_split_sizes_read_one_split(spark, small_dir):

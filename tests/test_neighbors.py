@@ -4,14 +4,23 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
-
-from tabclass.operators.neighbors import BlockOptions, GridOptions, knn_classify, nearest_neighbors, neighbor_votes
+from pyspark.ml import Pipeline
+
+from tabclass.functions.nearest import Search, nearest_rows, rows_within
+from tabclass.operators.models import NearestNeighborClassifier
+from tabclass.operators.neighbors import (
+    BlockOptions,
+    cross_pair_distances,
+    knn_classify,
+    nearest_neighbors,
+    neighbor_votes,
+    pairs_within,
+)
 
 STRATEGIES = [
     ("blocked", None),
-    ("blocked", BlockOptions(pairs_per_task=7, tasks_per_core=1)),
+    ("blocked", BlockOptions(min_pairs=7, max_block_rows=9)),
     ("cross", None),
-    ("grid", GridOptions(rows_per_cell=1.0)),
 ]
 
 
@@ -95,7 +104,7 @@ def test_float_vectors_equal_brute_force(spark):
     tdf = spark.createDataFrame([(i, *map(float, v)) for i, v in enumerate(train)], ["tid", *cols])
     qdf = spark.createDataFrame([(100 + i, *map(float, v)) for i, v in enumerate(queries)], ["qid", *cols])
     out = nearest_neighbors(qdf, tdf, cols, ["tid"], k=3, dtype="double",
-                            options=BlockOptions(pairs_per_task=300, tasks_per_core=1))
+                            options=BlockOptions(min_pairs=300, max_block_rows=30))
     got = {}
     for r in out.collect():
         got.setdefault(r["qid"], []).append((r["rank"], r["neighbor_tid"]))
@@ -111,9 +120,52 @@ def test_fewer_training_rows_than_k(spark):
     assert [(r["rank"], r["neighbor_id"]) for r in out.orderBy("rank").collect()] == [(1, 1), (2, 2)]
 
 
-def test_estimator_shape_matches_the_function(ties):
-    from tabclass.operators.neighbors import NearestNeighborClassifier
-
+def test_classifier_stands_in_a_pipeline(ties):
     query, train = ties
-    model = NearestNeighborClassifier(("x", "y"), "label", ("id", "label"), k=3).fit(train)
+    stage = NearestNeighborClassifier(inputCols=["x", "y"], labelCol="label", tieCols=["id", "label"], k=3)
+    model = Pipeline(stages=[stage]).fit(train)
     assert [r["prediction"] for r in model.transform(query).collect()] == ["Defender"]
+    assert [r["prediction"] for r in stage.copy({stage.k: 1}).fit(train).transform(query).collect()] == ["Midfielder"]
+
+
+@pytest.mark.parametrize("strategy", ["blocked", "cross"])
+def test_rows_of_one_group_are_never_neighbours(spark, strategy):
+    draw = np.random.default_rng(8)
+    x = draw.integers(0, 9, size=(150, 3))
+    group = [None if i % 25 == 0 else int(g) for i, g in enumerate(draw.integers(0, 4, 150))]
+    rows = [(i, g, *map(int, v)) for i, (g, v) in enumerate(zip(group, x, strict=True))]
+    table = spark.createDataFrame(rows, "id bigint, fold int, a int, b int, c int")
+    options = BlockOptions(min_pairs=500, max_block_rows=60)
+    out = nearest_neighbors(table, table, ["a", "b", "c"], ["id"], k=5, strategy=strategy, options=options, apart_col="fold")
+    got = {}
+    for r in out.orderBy("id", "rank").collect():
+        got.setdefault(r["id"], []).append((r["squared_distance"], r["neighbor_id"]))
+    for i, v in enumerate(x):
+        others = [j for j in range(150) if group[i] is None or group[j] != group[i]]
+        assert got[i] == sorted((int(((v - x[j]) ** 2).sum()), j) for j in others)[:5]
+
+
+@pytest.mark.parametrize("size,d", [(3000, 5), (2500, 1)])
+def test_skipped_boxes_hold_no_neighbour(size, d):
+    draw = np.random.default_rng(9)
+    rows = (draw.normal(size=(size, d)) * 40).round()
+    queries = (draw.normal(size=(700, d)) * 60).round()
+    search = Search(queries.astype(np.float32), rows.astype(np.float32), exact=True)
+    links = nearest_rows(search, 4)
+    full = ((queries[:, None] - rows[None]) ** 2).sum(axis=2)
+    assert (links.row.reshape(-1, 4) == np.argsort(full, axis=1, kind="stable")[:, :4]).all()
+    assert search.compared < full.size
+    near = rows_within(Search(queries, rows, exact=True), 30)
+    assert list(zip(near.query, near.row, strict=True)) == sorted(zip(*np.nonzero(full <= 30), strict=True), key=lambda x: (x[0], full[x], x[1]))
+
+
+def test_pairs_within_a_distance_equal_the_cross_join(spark):
+    draw = np.random.default_rng(10)
+    rows = [(int(i) // 2, *map(int, v)) for i, v in enumerate(draw.integers(0, 12, size=(200, 4)))]
+    table = spark.createDataFrame([*rows, rows[0]], "id bigint, a int, b int, c int, d int")
+    features = ["a", "b", "c", "d"]
+    out = pairs_within(table, table, features, 12, ["id"], apart_col="id", options=BlockOptions(min_pairs=2000, max_block_rows=90))
+    other = table.withColumnRenamed("id", "other")
+    want = cross_pair_distances(table, other, features).where("squared_distance <= 12 AND id <> other").distinct()
+    assert {tuple(r) for r in out.collect()} == {tuple(r) for r in want.collect()}
+    assert pairs_within(table.where("id < 0"), table, features, 12, ["id"]).collect() == []

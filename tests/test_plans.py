@@ -7,7 +7,6 @@ import os
 from pyspark.sql import functions as F
 
 from tabclass import presets
-from tabclass.operators.neighbors import knn_classify
 from tabclass.operators.prepare import FOOTBALL, prepare
 
 
@@ -37,15 +36,6 @@ def test_preparation_pushes_null_tests_into_the_scan(spark, mid_dir):
     assert "IsNotNull(player_positions)" in pushed
 
 
-def test_dataframe_strategies_run_without_python(spark):
-    train = spark.createDataFrame([(1, 0, "a"), (2, 5, "b"), (3, 9, "a")], "id bigint, x int, label string")
-    query = spark.createDataFrame([(9, 1)], "qid bigint, x int")
-    for strategy in ("cross", "grid"):
-        out = knn_classify(query, train, ["x"], "label", ["id", "label"], k=1, strategy=strategy)
-        assert "FlatMapCoGroupsInPandas" not in plan_text(out)
-        assert [r["prediction"] for r in out.collect()] == ["a"]
-
-
 def test_spread_keeps_parsing_after_the_shuffle(spark, mid_dir):
     raw = spark.read.parquet(os.path.join(mid_dir, "player_ratings.parquet"))
     text = plan_text(prepare(raw, FOOTBALL, min_partitions=64).groupBy(presets.LABEL_COL).count())

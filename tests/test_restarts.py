@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-import os
-import shutil
-
 from tabclass import presets
 from tabclass.functions.parsing import parse_int
 from tabclass.operators import upsert
@@ -25,16 +22,21 @@ def test_streams_read_folders_and_pick_up_later_files(spark, small_dir, tmp_path
     assert counted == expected
 
 
-def test_merge_run_again_after_a_stop_keeps_one_row_per_key(spark, tmp_path):
-    path = str(tmp_path / "keyed")
-    rows = spark.sql("SELECT id AS k, id % 3 AS part, timestamp_seconds(id) AS t, id AS v FROM range(30)")
-    arguments = (["k", "part"], "t", ["v"], ["part"])
-    upsert.merge_batch(spark, path, rows, *arguments)
-    # A merge that stops before its last step leaves the data but no manifest.
-    upsert.merge_batch(spark, path, rows.where("part = 1"), *arguments)
-    shutil.rmtree(os.path.join(path, "_manifest", "version=2"))
-    upsert.merge_batch(spark, path, rows.where("part = 1"), *arguments)
-    assert sorted(r.k for r in upsert.read_current(spark, path, ["part"]).collect()) == list(range(30))
+def test_merge_run_again_after_a_stop_gives_the_same_table(spark, tmp_path):
+    rows = spark.sql("SELECT id % 30 AS k, id % 3 AS part, timestamp_seconds(id) AS t, id AS v FROM range(60)")
+    batches = [rows.where("v < 40"), rows.where("v >= 20")]
+
+    def merged(name, steps):
+        path = str(tmp_path / name)
+        for batch in steps:
+            upsert.merge_batch(spark, path, batch, ["k", "part"], "t", ["v"], ["part"])
+        return {tuple(r) for r in spark.read.parquet(path).select("k", "part", "v").collect()}
+
+    whole = merged("whole", batches)
+    assert whole == {(v % 30, v % 3, v) for v in range(30, 60)}
+    # A merge stopped while it replaces partitions has changed some of them only.
+    assert merged("stopped", [batches[0], batches[1].where("part = 1"), batches[1]]) == whole
+    assert merged("backwards", batches[::-1]) == whole
 
 
 def test_line_breaks_do_not_count_as_numbers(spark):
