@@ -14,8 +14,8 @@ more than another.  Segments grow with the logarithm of the number of rows,
 which keeps the rows per segment value few.
 
 Ties go to the smaller id, and a row is not its own neighbour.  Null vectors
-have no code: they are neither queries nor neighbours.  Null elements count as
-zero, and only vectors as long as the longest are compared.  Where there are
+and empty ones have no code: they are neither queries nor neighbours.  Null
+elements count as zero.  Only vectors of the same length are compared.  Where there are
 fewer than k others, all are returned.
 """
 
@@ -30,19 +30,30 @@ from tabclass.sources.tables import read_table
 from tabclass.sources.workspace import materialize
 
 NEIGHBORS = 10
-MIN_SEGMENT, MAX_SEGMENT = 8, 16
+MIN_SEGMENT, MAX_SEGMENT = 8, 24
 
 
 def binary_codes(vectors: DataFrame, id_col: str, vector_col: str, segment_bits: int, elements: int) -> DataFrame:
-    """(id, code): the signs of the elements as an array of segment values."""
-    vector = F.col(vector_col)
+    """(id, code): the signs of the elements as an array of segment values, followed by the vector's length."""
+    vector, length = F.col(vector_col), F.size(vector_col)
 
     def segment(start: int) -> Column:
         bits = range(start, min(start + segment_bits, elements))
         return sum((F.when(F.get(vector, F.lit(i)) > 0, 1 << (i - start)).otherwise(0) for i in bits), F.lit(0))
 
-    code = F.array(*[segment(s).cast("int") for s in range(0, elements, segment_bits)])
-    return vectors.where(F.size(vector) == elements).select(F.col(id_col).alias("id"), code.alias("code"))
+    segments = F.array(*[segment(s).cast("int") for s in range(0, elements, segment_bits)])
+    own = F.slice(segments, F.lit(1), F.ceil(length / segment_bits).cast("int"))
+    return vectors.where(length > 0).select(F.col(id_col).alias("id"), F.concat(own, F.array(length)).alias("code"))
+
+
+def _segments(code: str) -> Column:
+    return F.size(code) - 1
+
+
+def _looked_up(codes: DataFrame, code: str, value: str) -> DataFrame:
+    """One row for each segment of each code, with the vector's length beside the segment's number."""
+    places = F.posexplode(F.slice(code, F.lit(1), _segments(code))).alias("segment", value)
+    return codes.select("*", F.element_at(code, -1).alias("length"), places)
 
 
 def _distance(a: str, b: str) -> Column:
@@ -61,28 +72,27 @@ def hamming_neighbors(vectors: DataFrame, is_query: Column, k: int = NEIGHBORS,
     rows, elements = vectors.agg(F.count(vector_col), F.coalesce(F.max(F.size(vector_col)), F.lit(0))).first()
     elements = max(elements, 1)
     bits = min(elements, max(MIN_SEGMENT, min(MAX_SEGMENT, rows.bit_length())))
-    segments = -(-elements // bits)
     coded = materialize(binary_codes(vectors.withColumn(id_col, F.col(id_col).cast("long")), id_col, vector_col, bits, elements))
     smallest = Window.partitionBy("code").orderBy("id")
     first_ids = coded.distinct().withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
     codes = materialize(first_ids.groupBy("code").agg(F.collect_list("id").alias("ids")))
-    index = codes.select(F.posexplode("code").alias("segment", "value"), "code", "ids")
+    index = _looked_up(codes, "code", "value")
     asked = materialize(vectors.where(is_query).select(F.col(id_col).cast("long").alias("id")).join(coded, "id").distinct())
 
     open_queries = asked.select(F.col("code").alias("query")).distinct()
     done, best = None, None
     for radius in range(bits + 1):
         masks = [(sum(1 << i for i in flipped),) for flipped in combinations(range(bits), radius)]
-        # At most 2 ** MAX_SEGMENT masks, whatever the table.
+        # Fewer than three million masks, whatever the table and the radius.
         near = F.broadcast(spark.createDataFrame(masks, "mask int"))
-        probes = open_queries.select("query", F.posexplode("query").alias("segment", "own")).crossJoin(near)
-        probes = probes.select("query", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
-        hits = probes.join(index, ["segment", "value"]).select("query", _distance("query", "code").alias("distance"), "ids")
+        probes = _looked_up(open_queries, "query", "own").crossJoin(near)
+        probes = probes.select("query", "length", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
+        hits = probes.join(index, ["length", "segment", "value"]).select("query", _distance("query", "code").alias("distance"), "ids")
         found = hits.select("query", "distance", F.explode("ids").alias("id"))
         found = (found if best is None else found.unionByName(best.join(open_queries, "query", "left_semi"))).distinct()
         best = materialize(_nearest(found, k + 1).drop("place"))
         reach = best.groupBy("query").agg(F.count("*").alias("n"), F.max("distance").alias("last"))
-        sure = reach.where((F.col("n") > k) & (F.col("last") < segments * (radius + 1)) | F.lit(radius == bits))
+        sure = reach.where((F.col("n") > k) & (F.col("last") < _segments("query") * (radius + 1)) | F.lit(radius == bits))
         finished = best.join(sure.select("query"), "query", "left_semi")
         done = finished if done is None else done.unionByName(finished)
         open_queries = materialize(open_queries.join(sure, "query", "left_anti"))

@@ -69,7 +69,7 @@ def _places(words: Column, phrase: str) -> Column:
     """How often a phrase stands in blank-surrounded words, and its first and last start in words."""
     place = rf"(?<= ){phrase}(?= )"
     before_first = F.substring_index(words, f" {phrase} ", 1)
-    before_last = F.regexp_extract(words, f"^(.*) {phrase} ", 1)
+    before_last = F.regexp_extract(words, f"(?s)^(.*) {phrase} ", 1)
     found = F.struct(
         F.regexp_count(words, F.lit(place)).cast("long").alias("n"),
         _spaces(before_first).cast("long").alias("first"),

@@ -134,9 +134,10 @@ class PieceEncoder:
         # The last blank joins the others unless it has become part of a word token.
         alone = blanks > 0 and tokens[0] == BLANK
         tokens, blanks = tokens[alone:], blanks - (blanks > 0 and not alone)
-        ids, longest = [], max(self._blanks)
+        ids = []
         while blanks:
-            size = min(blanks, longest)
+            # There isn't a blank token of every length; the longest that fits comes first.
+            size = max(n for n in self._blanks if n <= blanks)
             ids.append(self._blanks[size])
             blanks -= size
         for t in tokens:

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from tabclass.llm.hamming_search import hamming_neighbors
 from tabclass.llm.language_model import score_texts
 from tabclass.llm.packing import best_fit, pack_documents
-from tabclass.llm.piece_encoding import decode_pieces, encode_pieces
+from tabclass.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces
 from tabclass.llm.quotation import rebuild_conversations
 
 VOCABULARIES = os.environ.get("TOKENIZER_DIR")
@@ -82,6 +82,26 @@ def test_piece_encoding_equals_the_library(spark):
         assert r.ids == expected and r.text == library.decode(expected)
 
 
+@needs_vocabularies
+def test_runs_of_blanks_equal_the_library():
+    path = os.path.join(VOCABULARIES, "piece_bpe_32k.model")
+    library = SentencePieceProcessor(model_file=path)
+    texts = [t for n in range(301) for t in (" " * n + "word", "a" + " " * n + "b", "a" + " " * n, "\n" + " " * n + "def f():")]
+    for text, ids in zip(texts, PieceEncoder(path).encode(texts), strict=True):
+        assert list(memoryview(ids).cast("I")) == library.encode(text, add_bos=True, add_eos=True)
+
+
+def test_codes_are_compared_within_their_length(spark):
+    draw = random.Random(7)
+    vectors = [[draw.gauss(0, 1) for _ in range(17 if i % 9 == 0 else 16)] for i in range(80)] + [[1.0] * 40, []]
+    table = spark.createDataFrame(list(enumerate(vectors)), "vec_id long, embedding array<float>")
+    found = hamming_neighbors(table, F.lit(True), k=3).collect()
+    for q, v in enumerate(vectors):
+        others = [i for i, w in enumerate(vectors) if i != q and len(w) == len(v)]
+        near = sorted((sum((a > 0) != (b > 0) for a, b in zip(v, vectors[i], strict=True)), i) for i in others)[:3]
+        assert [(r.distance, r.neighbor_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == near
+
+
 def test_code_search_matches_brute_force(spark):
     draw = random.Random(6)
     vectors = {i: [draw.gauss(0, 1) for _ in range(20)] for i in range(150)}

@@ -72,6 +72,13 @@ def test_license_phrases_and_templates(spark):
     assert scan_licenses(documents(spark, texts).where(F.lit(False))).count() == 0
 
 
+def test_license_phrases_are_placed_after_any_line_separator(spark):
+    texts = [f"one{c}two under the mit license and under the mit license" for c in "\n\r\u0085\u2028\u2029"]
+    rows = scan_licenses(documents(spark, texts)).orderBy("doc_id").collect()
+    # The last three characters belong to words here, so they join the two around them.
+    assert [(r.n_base, r.first_word, r.last_word) for r in rows] == [(2, 2, 7), (2, 2, 7), (2, 1, 6), (2, 1, 6), (2, 1, 6)]
+
+
 def test_license_notices_count_when_wrapped_but_not_when_scattered(spark):
     texts = [
         "This program is free software: you can redistribute it and/or modify\nit under the terms of the GNU General Public License as published by\nthe",
