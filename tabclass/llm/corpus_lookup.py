@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
@@ -43,11 +44,25 @@ def unpack(data: bytes, kind=np.int64) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T).view(kind).ravel()
 
 
+def _packed_texts(texts: pd.Series) -> pd.Series:
+    return texts.map(lambda t: zstandard.compress((t or "").encode(), 1))
+
+
+def read_texts(column: pa.ChunkedArray) -> pa.Array:
+    """The texts of a column of ``into_shards``; null texts are empty."""
+    return pa.array([zstandard.decompress(t).decode() for t in column.to_pylist()], pa.large_string())
+
+
 def into_shards(docs: DataFrame, id_col: str, shard_bytes: int = SHARD_BYTES) -> tuple[DataFrame, int, int]:
-    """``docs`` with a ``shard`` column, the number of parts of the key space, and the bytes of text."""
+    """``docs`` with a ``shard`` column, the number of parts of the key space, and the bytes of text.
+
+    ``text`` is compressed document by document, as every pass shuffles or
+    stores all texts; ``read_texts`` gives it back.
+    """
     total = int(docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 64)).first()[0] or 0)
     shards = max(1, -(-total // shard_bytes))
-    return docs.withColumn("shard", F.pmod(F.xxhash64(id_col), F.lit(shards))), -(-shards // 2), total
+    packed = docs.withColumn("text", F.pandas_udf(_packed_texts, "binary")("text"))
+    return packed.withColumn("shard", F.pmod(F.xxhash64(id_col), F.lit(shards))), -(-shards // 2), total
 
 
 def shorten(hashes: np.ndarray, total: int, spare_bits: int) -> np.ndarray:

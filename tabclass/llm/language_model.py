@@ -45,7 +45,7 @@ COUNTED = (
 )
 
 
-def _tokens(texts: pa.ChunkedArray, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _tokens(texts: pa.Array, total: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Word keys (even), pair keys (odd), and where each text's tokens start."""
     hashes, counts = word_hashes(*text_bytes(texts))
     starts = np.concatenate([[0], np.cumsum(counts + 1)])
@@ -62,7 +62,7 @@ def _tokens(texts: pa.ChunkedArray, total: int) -> tuple[np.ndarray, np.ndarray,
 
 def _asked(docs: pa.Table, total: int) -> tuple:
     """Tokens of a shard, its different keys, and how often each occurs in training and in left-out texts."""
-    words, pairs, starts = _tokens(docs["text"], total)
+    words, pairs, starts = _tokens(corpus_lookup.read_texts(docs["text"]), total)
     keys, index = np.unique(np.concatenate([words, pairs]), return_inverse=True)
     lengths = np.diff(starts)
     counts = []

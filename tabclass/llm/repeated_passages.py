@@ -66,7 +66,7 @@ class Strings:
     """All strings of ``LENGTH`` bytes in a table of texts, in stretches that share a bucket."""
 
     def __init__(self, table: pa.Table):
-        self.data, self.bounds = text_bytes(table["text"])
+        self.data, self.bounds = text_bytes(corpus_lookup.read_texts(table["text"]))
         ids = table["id"].to_numpy()
         counts = np.maximum(np.diff(self.bounds) - LENGTH + 1, 0)
         text = np.repeat(np.arange(len(ids)), counts)
@@ -187,11 +187,11 @@ def remove_repeats(
         nothing = np.zeros(len(strings.starts), bool)
         rows = _remove(strings, nothing, render)
         rows = [r if done else (None, *r[1:]) for r, done in zip(rows, settled, strict=True)]
-        texts = pa.array([None if done else t for t, done in zip(table["text"].to_pylist(), settled, strict=True)], pa.string())
+        texts = pa.array([None if done else t for t, done in zip(table["text"].to_pylist(), settled, strict=True)], pa.binary())
         flags = pa.array([None if done else f for f, done in zip(flags, settled, strict=True)], pa.binary())
         return pa.Table.from_arrays([table["id"], table["row"], texts, flags, *_columns(rows)], names=compared.names)
 
-    state = T.StructType.fromDDL("text string, shared binary").fields
+    state = T.StructType.fromDDL("text binary, shared binary").fields
     compared = T.StructType([T.StructField("id", T.LongType()), row, *state, *counts])
     answered = corpus_lookup.answers(sharded.groupBy("shard").applyInArrow(ask_buckets, corpus_lookup.REQUEST), RANGE)
     first = materialize(sharded.groupBy("shard").cogroup(answered.groupBy("shard")).applyInArrow(compare_buckets, compared))
