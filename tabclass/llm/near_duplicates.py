@@ -48,6 +48,7 @@ SIMILARITY = 0.8
 BANDS = 12
 BAND_DRAWS = 3
 SMALL_BUCKET = 10
+LINKING_STEPS = 2
 RARITY = 0.1
 TABLE_BITS = 18
 TABLE_BLOCKS = 64
@@ -249,10 +250,30 @@ def _crowd_pairs(rare: DataFrame, similarity: float) -> DataFrame:
     return pairs.select(F.col("id_a").alias("a"), F.col("id_b").alias("b"), "class_a", "class_b").distinct()
 
 
-def _relabelled(rows: DataFrame, classes: DataFrame) -> DataFrame:
+def _relabelled(rows: DataFrame, classes: DataFrame, column: str = "class") -> DataFrame:
     """``rows`` with the class that their class has become part of."""
-    joined = classes.select(F.col("id").alias("class"), F.col("class").alias("joined"))
-    return rows.join(joined, "class", "left").withColumn("class", F.coalesce("joined", "class")).drop("joined")
+    joined = classes.select(F.col("id").alias(column), F.col("class").alias("joined"))
+    return rows.join(joined, column, "left").withColumn(column, F.coalesce("joined", column)).drop("joined")
+
+
+def _linked_classes(pairs: DataFrame, sets: DataFrame, similarity: float) -> Iterator[DataFrame]:
+    """Compare pairs of texts and link their classes, in steps to be applied one after another.
+
+    Most pairs lie within families of near copies.  Each of the first steps
+    compares one pair for each class, which joins such a family at the cost of
+    its size, and pairs that have come into one class need no comparison.  The
+    last step compares all that are left.
+    """
+    for seed in range(LINKING_STEPS):
+        pairs = materialize(pairs)
+        order = F.struct("class_b", "a") if not seed else F.struct(F.xxhash64("a", "b", F.lit(seed)), "a")
+        chosen = pairs.groupBy("class_a").agg(F.min_by(F.struct("a", "b", "class_b"), order).alias("p"))
+        classes = smallest_linked(_verified(chosen.select("p.a", "p.b", "class_a", "p.class_b"), sets, similarity))
+        yield classes
+        for column in ("class_a", "class_b"):
+            pairs = _relabelled(pairs, classes, column)
+        pairs = pairs.where("class_a <> class_b")
+    yield smallest_linked(_verified(pairs, sets, similarity))
 
 
 def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", similarity: float = SIMILARITY) -> DataFrame:
@@ -277,10 +298,10 @@ def near_duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     crowd = _relabelled(members.where(F.col("size") > SMALL_BUCKET).drop("size"), second)
     crowd = _open_buckets(crowd).select("id", "class").distinct()
     rare = materialize(_rare_shingles(sets.join(crowd, "id"), frequencies, similarity))
-    third = smallest_linked(_verified(_crowd_pairs(rare, similarity), sets, similarity))
+    crowded = _linked_classes(_crowd_pairs(rare, similarity), sets, similarity)
 
     of_text = texts.select("copy", F.col("id").alias("class"))
-    for classes in (first, second, third):
+    for classes in (first, second, *crowded):
         of_text = _relabelled(of_text, classes)
     of_text = of_text.withColumnRenamed("class", "class_id")
     return signed.select("id", "copy").join(of_text, "copy").select(F.col("id").alias(id_col), "class_id")
