@@ -199,7 +199,8 @@ def remove_repeats(
 
     names = ["row", "kept", "n_bytes", "n_removed", "n_spans"]
     open_texts = first.where("text IS NOT NULL").select("id", "row", "text", "shared")
-    open_texts = open_texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(parts)))
+    # As many shards as before, so that each is no larger.
+    open_texts = open_texts.withColumn("shard", F.pmod(F.xxhash64("id"), F.lit(2 * parts)))
 
     def ask_stretches(table: pa.Table) -> pa.Table:
         strings = Strings(table)
