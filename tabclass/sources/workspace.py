@@ -85,9 +85,11 @@ def free_shuffles(spark: SparkSession) -> None:
     It does so once the driver's garbage collection finds them unused, which
     may otherwise take longer than the disks last.
     """
-    gc.collect()
-    time.sleep(1)  # listeners let go of a finished query a moment after its end
-    spark.sparkContext._jvm.System.gc()
+    for _ in range(2):
+        # The first collection lets go of the finished plans, the second of the shuffles behind them.
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 def release(spark: SparkSession) -> None:
