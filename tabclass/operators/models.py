@@ -183,18 +183,19 @@ def fit_predict(
     params: Mapping[str, object],
     key_cols: Sequence[str],
     prediction_col: str = "prediction",
+    keep_cols: Sequence[str] = (),
 ) -> DataFrame:
-    """Key and true class of each test row with the class that a model trained on ``train`` predicts.
+    """Key, true class and ``keep_cols`` of each test row with the class that a model trained on ``train`` predicts.
 
     ``kind`` is 'decision_tree', 'random_forest' or 'knn'; ``params`` are that
     model's settings.  Neighbours at the same distance are ordered by key, then
     class.  Repeated test rows are predicted one by one.
     """
-    keep = [*key_cols, label_col]
+    keep = [*key_cols, label_col, *keep_cols]
     if kind != "knn":
         return predict(fit_classifier(train, feature_cols, label_col, kind, params, key_cols=key_cols), test, keep, prediction_col)
     stage = NearestNeighborClassifier(
-        inputCols=list(feature_cols), labelCol=label_col, tieCols=keep, predictionCol=prediction_col, **params
+        inputCols=list(feature_cols), labelCol=label_col, tieCols=[*key_cols, label_col], predictionCol=prediction_col, **params
     )
     model = Pipeline(stages=[stage]).fit(train)
     return model.transform(test.select(*keep, *feature_cols)).select(*keep, prediction_col)

@@ -56,6 +56,31 @@ def test_backtest_learns_from_earlier_versions_only(spark, small_dir, tmp_path):
     assert early and early == Counter(x for x in spark_rows(result) if x[0] <= 18)
 
 
+def test_learning_curve(spark, small_dir):
+    result = selection.learning_curve(spark, small_dir)
+    assert_same(result.where("model = 'knn'"), duck(small_dir), selection.NEIGHBOR_LEARNING_CURVE_SQL)
+    rows = {(r.model, r.train_percent): r for r in result.collect()}
+    assert set(rows) == {(m, s) for m in trees.EXPERIMENT for s in selection.CURVE_PERCENTS}
+    assert all(r[2:5] == rows["knn", r.train_percent][2:5] for r in rows.values())
+    assert rows["decision_tree", 100].accuracy >= 0.6 and rows["random_forest", 100].accuracy >= 0.75
+
+
+def test_learning_curve_of_one_class_predicts_it(spark, small_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(small_dir, "player_ratings.parquet"))
+    raw.where("player_positions LIKE 'CB%'").write.parquet(str(tmp_path / "player_ratings.parquet"))
+    rows = selection.learning_curve(spark, str(tmp_path)).collect()
+    assert len(rows) == 15 and {r.accuracy for r in rows if r.train_rows} == {1.0}
+    assert all(r.accuracy is None for r in rows if not r.train_rows)
+
+
+def test_listed_positions_excuse_some_errors(spark, small_dir):
+    result = selection.listed_position_accuracy(spark, small_dir)
+    assert_same(result.where("model = 'knn'"), duck(small_dir), selection.NEIGHBOR_LISTED_ACCURACY_SQL)
+    rows = {r.model: r for r in result.collect()}
+    assert set(rows) == set(trees.EXPERIMENT) and all(r.accuracy <= r.listed_accuracy for r in rows.values())
+    assert rows["decision_tree"].accuracy >= 0.6 and rows["random_forest"].accuracy >= 0.75
+
+
 def test_balancing_experiment_equals_the_single_reports(spark, small_dir):
     rows = {(r.dataset, r.model): r for r in trees.balancing_experiment(spark, small_dir).collect()}
     assert set(rows) == {(d, m) for d in ("full", "undersampled") for m in trees.EXPERIMENT}
