@@ -21,21 +21,29 @@ so repeated query rows cost nothing extra and each still gets its own rows.
 With ``apart_col``, a training row is never the neighbour of a query with the
 same value in that column: a player isn't compared with itself, or a row not
 with its own fold.  Null values keep nothing apart.
+
+Where many small sets of queries meet the same training rows, as on a stream,
+``stored_training`` writes those rows once as a bucketed table with one block to
+a bucket.  Each search then reads the blocks where they lie and shuffles only
+its queries.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from tabclass.functions.distance import squared_distance
 from tabclass.functions.blocks import GROUP, nearest_of_block, pairs_of_block, payload_names, query_names, train_names
-from tabclass.sources.workspace import storage_root
+from tabclass.sources.workspace import storage_root, work_path
 
 
 @dataclass(frozen=True)
@@ -44,16 +52,28 @@ class BlockOptions:
 
     A task compares up to ``max_pairs`` pairs of at most ``max_block_rows``
     rows on either side.  Smaller inputs are spread over the cores as long as
-    a task keeps ``min_pairs``.
+    a task keeps ``min_pairs``, or a stored block ``min_block_rows``.
     """
 
     min_pairs: float = 5e7
     max_pairs: float = 1e10
     tasks_per_core: int = 2
+    min_block_rows: int = 10_000
     max_block_rows: int = 200_000
     max_partitions: int = 20_000
 
 
+@dataclass(frozen=True)
+class StoredTraining:
+    """Training rows in stored blocks, and what a search needs to know about them."""
+
+    rows: DataFrame
+    blocks: list[int]
+    largest: float | None
+    feature_cols: list[str]
+    payload: list[str]
+
+
 def _rank_window(tie_count: int) -> Window:
     return Window.partitionBy("_qid").orderBy("_dist", *payload_names(tie_count))
 
@@ -153,18 +173,75 @@ def _blocked_topk(
         return None
     mode = _mode(dtype, d, q_sizes["abs"], t_sizes["abs"])
     blocks = _block_counts(q_sizes["n"], t_sizes["n"], vectors.sparkSession.sparkContext.defaultParallelism, opts)
-    unique = train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    local = _block_pairs(vectors, _counted(train), blocks, opts).applyInPandas(nearest_of_block(k, n_payload, d, mode), _found_schema(train, n_payload, mode))
+    return _merged(local, n_payload, k, dtype)
+
+
+def _counted(train: DataFrame) -> DataFrame:
+    return train.groupBy(*train.columns).agg(F.count(F.lit(1)).alias("_copies"))
+
+
+def _found_schema(train: DataFrame, n_payload: int, mode: str) -> StructType:
     payload = [StructField(f.name, f.dataType, True) for f in train.schema.fields if f.name in payload_names(n_payload)]
     distance = StructField("_dist", DoubleType() if mode == "float" else LongType(), True)
-    schema = StructType([StructField("_qid", LongType(), False), *payload, distance])
-    local = _block_pairs(vectors, unique, blocks, opts).applyInPandas(nearest_of_block(k, n_payload, d, mode), schema)
+    return StructType([StructField("_qid", LongType(), False), *payload, distance])
+
+
+def _merged(local: DataFrame, n_payload: int, k: int, dtype: str) -> DataFrame:
+    """The k nearest of what all blocks found."""
     local = local.withColumn("_dist", F.col("_dist").cast(dtype))
     return local.withColumn("_rank", F.row_number().over(_rank_window(n_payload))).where(F.col("_rank") <= k)
 
 
+def _bucket_values(spark: SparkSession, buckets: int) -> list[int]:
+    """A value for each bucket, so that numbering blocks by them puts one block into each."""
+    bucket = F.pmod(F.hash(F.col("id").cast("int")), F.lit(buckets))
+    return [r["value"] for r in spark.range(32 * buckets).groupBy(bucket).agg(F.min("id").alias("value")).collect()]
+
+
+@contextmanager
+def stored_training(
+    train: DataFrame, feature_cols: Sequence[str], payload: Sequence[str], options: BlockOptions | None = None
+) -> Iterator[StoredTraining]:
+    """Store training rows in blocks that any number of searches share while the context is open.
+
+    ``payload`` are the columns that order ties, the label included.  Pass the
+    result as ``train`` to a search with the same columns.
+    """
+    spark, opts = train.sparkSession, options or BlockOptions()
+    t = _train_side(train, feature_cols, payload, None)
+    size = t.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(train_names(len(feature_cols)))).alias("abs")).first()
+    spread = min(spark.sparkContext.defaultParallelism, math.ceil(size["n"] / opts.min_block_rows))
+    buckets = max(1, spread, math.ceil(size["n"] / opts.max_block_rows))
+    blocks = _bucket_values(spark, buckets)
+    number = F.pmod(F.xxhash64(*t.columns), F.lit(len(blocks))).cast("int")
+    rows = _counted(t).withColumn("_tb", F.get(F.lit(blocks), number).cast("int")).repartition(buckets, "_tb")
+    table = f"training_blocks_{uuid.uuid4().hex}"
+    rows.write.bucketBy(buckets, "_tb").option("path", work_path(spark, table)).saveAsTable(table)
+    try:
+        yield StoredTraining(spark.table(table), blocks, size["abs"], list(feature_cols), list(payload))
+    finally:
+        spark.sql(f"DROP TABLE {table}")
+
+
+def _stored_topk(vectors: DataFrame, stored: StoredTraining, k: int, dtype: str, opts: BlockOptions) -> DataFrame:
+    """Every block meets all queries, in turns of at most about ``max_block_rows`` queries."""
+    d, n_payload = len(stored.feature_cols), len(stored.payload)
+    size = vectors.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(query_names(d))).alias("abs")).first()
+    mode = _mode(dtype, d, size["abs"], stored.largest)
+    turns = max(1, math.ceil(size["n"] / opts.max_block_rows))
+    task, schema = nearest_of_block(k, n_payload, d, mode), _found_schema(stored.rows, n_payload, mode)
+    sent = vectors.select("*", F.explode(F.lit(stored.blocks).cast("array<int>")).alias("_tb"))
+    found = [
+        sent.where(F.pmod(F.xxhash64("_qid"), F.lit(turns)) == turn).groupBy("_tb").cogroup(stored.rows.groupBy("_tb")).applyInPandas(task, schema)
+        for turn in range(turns)
+    ]
+    return _merged(reduce(DataFrame.union, found), n_payload, k, dtype)
+
+
 def _topk(
     queries: DataFrame,
-    train: DataFrame,
+    train: DataFrame | StoredTraining,
     feature_cols: Sequence[str],
     payload: Sequence[str],
     k: int,
@@ -180,6 +257,10 @@ def _topk(
     storage_root(queries.sparkSession)
     d = len(feature_cols)
     renamed, vectors = _distinct_queries(queries, feature_cols, apart_col)
+    if isinstance(train, StoredTraining):
+        if (train.feature_cols, train.payload, apart_col, strategy) != (list(feature_cols), list(payload), None, "blocked"):
+            raise ValueError("a search of stored training rows must use the columns they were stored with, and keeps none apart")
+        return renamed, vectors, _stored_topk(vectors, train, k, dtype, opts or BlockOptions())
     t = _train_side(train, feature_cols, payload, apart_col)
     top = _blocked_topk(vectors, t, d, len(payload), k, dtype, opts or BlockOptions()) if strategy == "blocked" else None
     return renamed, vectors, _cross_topk(vectors, t, d, len(payload), k, dtype) if top is None else top
@@ -203,7 +284,7 @@ def _restore(df: DataFrame, feature_cols: Sequence[str]) -> DataFrame:
 
 def nearest_neighbors(
     queries: DataFrame,
-    train: DataFrame,
+    train: DataFrame | StoredTraining,
     feature_cols: Sequence[str],
     train_cols: Sequence[str],
     k: int = 3,
@@ -244,7 +325,7 @@ def _votes_by_vector(top: DataFrame, label_pos: int) -> DataFrame:
 
 def neighbor_votes(
     queries: DataFrame,
-    train: DataFrame,
+    train: DataFrame | StoredTraining,
     feature_cols: Sequence[str],
     label_col: str,
     tie_cols: Sequence[str],
@@ -272,7 +353,7 @@ def neighbor_votes(
 
 def knn_classify(
     queries: DataFrame,
-    train: DataFrame,
+    train: DataFrame | StoredTraining,
     feature_cols: Sequence[str],
     label_col: str,
     tie_cols: Sequence[str],

@@ -15,6 +15,7 @@ from tabclass.operators.neighbors import (
     nearest_neighbors,
     neighbor_votes,
     pairs_within,
+    stored_training,
 )
 
 STRATEGIES = [
@@ -86,6 +87,23 @@ def test_neighbours_equal_brute_force(random_sets, strategy, options):
         assert ranked == [(key, int(dist)) for key, dist in expected]
 
 
+@pytest.mark.parametrize("options", [None, BlockOptions(min_block_rows=20, max_block_rows=30)])
+def test_stored_training_rows_are_searched_in_place(random_sets, options):
+    qdf, tdf, *_ = random_sets
+    feats, ties = ["f0", "f1", "f2", "f3"], ["pid", "label"]
+    with stored_training(tdf, feats, ties, options) as stored:
+        for batch in (qdf.where("qid < 40"), qdf.where("qid >= 40"), qdf.where("qid > 1000")):
+            found = nearest_neighbors(batch, stored, feats, ties, k=3, options=options)
+            before_scan, scan = found._jdf.queryExecution().executedPlan().toString().split("FileScan parquet", 1)
+            assert "Bucketed: true" in scan
+            # What lies between the scan of the queries and that of the training rows leads to the latter alone.
+            assert "Exchange" not in before_scan.rsplit("ExistingRDD", 1)[1]
+            assert sorted(found.collect()) == sorted(nearest_neighbors(batch, tdf, feats, ties, k=3).collect())
+        with pytest.raises(ValueError, match="stored with"):
+            nearest_neighbors(qdf, stored, feats, ["label", "pid"], k=3)
+    assert not [t for t in qdf.sparkSession.catalog.listTables() if t.name.startswith("training_blocks")]
+
+
 def test_votes_sum_to_k(random_sets):
     qdf, tdf, *_ = random_sets
     votes = neighbor_votes(qdf, tdf, ["f0", "f1", "f2", "f3"], "label", ["pid", "label"], k=3)
