@@ -166,7 +166,12 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
 
 def drop_low_scores(docs: DataFrame, model: QualityModel, text_col: str = "text", threshold: float = THRESHOLD) -> DataFrame:
-    """The documents that score at least ``threshold``, with their columns unchanged."""
+    """The documents that score at least ``threshold``, with their columns unchanged.
+
+    A model that has seen labels of one kind only, or none, can't tell texts apart: all documents stay.
+    """
+    if model.good is None or model.bad is None:
+        return docs
     return keep_where(docs, model.score(text_col) >= threshold)
 
 

@@ -45,6 +45,13 @@ def test_language_model_counts_exactly_and_beats_single_words(spark):
     assert sum(r.score for r in rows if r.held_out) > 0.8 * sum(r.base_score for r in rows if r.held_out)
 
 
+def test_no_documents_have_no_scores_and_no_pieces(spark):
+    nothing = documents(spark, ["a"]).where("false")
+    assert score_texts(nothing, "doc_id", "text", F.lit(False), F.lit(True)).collect() == []
+    if VOCABULARIES:
+        assert pack_documents(nothing, os.path.join(VOCABULARIES, "word_bpe_49k.json")).collect() == []
+
+
 def test_best_fit_takes_the_tightest_room():
     sequences, offsets = best_fit([7, 6, 4, 3, 3], 10)
     assert (sequences, offsets) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0])

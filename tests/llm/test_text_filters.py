@@ -50,6 +50,8 @@ def test_classifier_separates_labelled_texts_it_has_not_seen(spark):
     assert drop_low_scores(docs, model).columns == docs.columns
     no_labels = fit_quality(docs, labels.where("false"))
     assert {r.s for r in docs.select(no_labels.score("text").alias("s")).collect()} == {0.5}
+    assert drop_low_scores(docs, no_labels).count() == len(texts)
+    assert docs.where("false").select(model.score("text")).count() == 0
 
 
 def test_license_phrases_and_templates(spark):
