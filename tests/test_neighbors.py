@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 
+from tabclass.functions.cells import fit_cells
 from tabclass.functions.nearest import Search, nearest_rows, rows_within
+from tabclass.operators import neighbors
 from tabclass.operators.models import NearestNeighborClassifier
 from tabclass.operators.neighbors import (
     BlockOptions,
@@ -187,3 +189,33 @@ def test_pairs_within_a_distance_equal_the_cross_join(spark):
     want = cross_pair_distances(table, other, features).where("squared_distance <= 12 AND id <> other").distinct()
     assert {tuple(r) for r in out.collect()} == {tuple(r) for r in want.collect()}
     assert pairs_within(table.where("id < 0"), table, features, 12, ["id"]).collect() == []
+
+
+def test_far_cells_are_never_visited_and_near_ones_always():
+    draw = np.random.default_rng(11)
+    rows = np.concatenate([draw.normal(size=(400, 3)) * 3 + centre for centre in (0, 50, 100, 150)]).round()
+    cells = fit_cells(rows[::4], 8)
+    home = cells.cell_of(rows)
+    assert np.bincount(home, minlength=len(cells.low)).max() < 400
+    near = cells.within(rows, np.full(len(rows), 25.0))
+    query, row = np.nonzero(((rows[:, None] - rows[None]) ** 2).sum(axis=2) <= 25)
+    assert near[query, home[row]].all()
+    assert near.mean() < 0.3
+
+
+def test_training_rows_of_several_blocks_are_not_copied_to_all_queries(spark, monkeypatch):
+    draw = np.random.default_rng(12)
+    rows = [(i, *map(int, draw.normal(size=2) * 5 + 100 * (i % 8))) for i in range(800)]
+    table = spark.createDataFrame(rows, "id bigint, a int, b int")
+    met = []
+    pairs = neighbors._cell_pairs
+
+    def counted(queries, train, opts):
+        met.append(queries.join(train, "_cell").count())
+        return pairs(queries, train, opts)
+
+    monkeypatch.setattr(neighbors, "_cell_pairs", counted)
+    out = nearest_neighbors(table, table, ["a", "b"], ["id"], k=2, options=BlockOptions(min_pairs=1000, max_block_rows=100))
+    cross = nearest_neighbors(table, table, ["a", "b"], ["id"], k=2, strategy="cross")
+    assert sorted(out.collect()) == sorted(cross.collect())
+    assert sum(met) < len(rows) ** 2 / 3
