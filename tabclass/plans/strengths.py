@@ -56,22 +56,23 @@ def player_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A rating stands as high as the number of peers below it less the number
     above it.  Peers are counted per value, never paired; players without
-    peers get empty lists.
+    peers get empty lists.  Only whole players are shuffled, not their single
+    ratings: the standings are few, as ratings have about a hundred values.
     """
     newest = F.struct("fifa_update", LABEL, *FEATURES)
     players = keyed_players(spark, data_dir).groupBy("player_id", "fifa_version").agg(F.max(newest).alias("row"))
     players = materialize(players.select("player_id", "fifa_version", "row.*"))
 
     ratings = F.array(*[F.struct(F.lit(i).alias("place"), F.col(c).alias("value")) for i, c in enumerate(FEATURES)])
-    long = players.select(*KEY, LABEL, F.inline(ratings))
+    long = players.repartition("player_id").select(*KEY, LABEL, F.inline(ratings))
     scale = ["fifa_version", LABEL, "place"]
-    counts = long.groupBy(*scale, "value").agg(F.count(F.lit(1)).alias("n"))
+    counts = players.select("fifa_version", LABEL, F.inline(ratings)).groupBy(*scale, "value").agg(F.count(F.lit(1)).alias("n"))
     up_to = F.sum("n").over(Window.partitionBy(*scale).orderBy("value"))
     total = F.sum("n").over(Window.partitionBy(*scale))
     # Below: up_to - n.  Above: total - up_to.
     standings = counts.select(*scale, "value", (2 * up_to - F.col("n") - total).alias("standing"), (total - 1).alias("peers"))
 
-    ranked = long.join(standings, [*scale, "value"]).groupBy(*KEY, LABEL).agg(
+    ranked = long.join(F.broadcast(standings), [*scale, "value"]).groupBy(*KEY, LABEL).agg(
         F.max("peers").alias("peers"), F.collect_list(F.struct("standing", "place")).alias("ratings")
     )
     names = F.array(*[F.lit(c) for c in FEATURES])

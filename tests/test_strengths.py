@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -39,3 +41,10 @@ def test_nearest_known_looks_back_before_ahead(spark):
     df = spark.createDataFrame(rows, "who string, period int, time int, value int, expected int")
     got = nearest_known(df.drop("expected"), "who", ["period"], "time", ["value"])
     assert spark_rows(got) == spark_rows(df.select("who", "period", "time", "expected"))
+
+
+def test_single_ratings_are_not_shuffled_by_player(spark, small_dir):
+    plan = strengths.player_strengths(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(player_id#" in plan
+    # The ratings of a player are put together where the player already is.
+    assert not re.search(r"hashpartitioning\(player_id#\d+L?, fifa_version", plan)
