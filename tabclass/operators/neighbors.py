@@ -39,7 +39,7 @@ import math
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 import numpy as np
@@ -63,7 +63,8 @@ class BlockOptions:
 
     A task compares up to ``max_pairs`` pairs of at most ``max_block_rows``
     rows on either side.  Smaller inputs are spread over the cores as long as
-    a task keeps ``min_pairs``, or a stored block ``min_block_rows``.
+    a task keeps ``min_pairs``, or a stored block ``min_block_rows``.  Blocks of
+    long vectors have fewer rows, so that one holds at most ``max_block_values``.
     """
 
     min_pairs: float = 5e7
@@ -71,8 +72,13 @@ class BlockOptions:
     tasks_per_core: int = 2
     min_block_rows: int = 10_000
     max_block_rows: int = 200_000
+    max_block_values: int = 5_400_000
     max_partitions: int = 20_000
 
+    def for_length(self, d: int) -> BlockOptions:
+        """These options for vectors of ``d`` entries."""
+        return replace(self, max_block_rows=max(1, min(self.max_block_rows, self.max_block_values // max(1, d))))
+
 
 @dataclass(frozen=True)
 class StoredTraining:
@@ -288,7 +294,7 @@ def stored_training(
     ``payload`` are the columns that order ties, the label included.  Pass the
     result as ``train`` to a search with the same columns.
     """
-    spark, opts = train.sparkSession, options or BlockOptions()
+    spark, opts = train.sparkSession, (options or BlockOptions()).for_length(len(feature_cols))
     t = _train_side(train, feature_cols, payload, None)
     size = t.agg(F.count(F.lit(1)).alias("n"), F.max(_largest_abs(train_names(len(feature_cols)))).alias("abs")).first()
     spread = min(spark.sparkContext.defaultParallelism, math.ceil(size["n"] / opts.min_block_rows))
@@ -336,13 +342,14 @@ def _topk(
         raise ValueError(f"unknown strategy {strategy!r}")
     storage_root(queries.sparkSession)
     d = len(feature_cols)
+    opts = (opts or BlockOptions()).for_length(d)
     renamed, vectors = _distinct_queries(queries, feature_cols, apart_col)
     if isinstance(train, StoredTraining):
         if (train.feature_cols, train.payload, apart_col, strategy) != (list(feature_cols), list(payload), None, "blocked"):
             raise ValueError("a search of stored training rows must use the columns they were stored with, and keeps none apart")
-        return renamed, vectors, _stored_topk(vectors, train, k, dtype, opts or BlockOptions())
+        return renamed, vectors, _stored_topk(vectors, train, k, dtype, opts)
     t = _train_side(train, feature_cols, payload, apart_col)
-    top = _blocked_topk(vectors, t, d, len(payload), k, dtype, opts or BlockOptions()) if strategy == "blocked" else None
+    top = _blocked_topk(vectors, t, d, len(payload), k, dtype, opts) if strategy == "blocked" else None
     return renamed, vectors, _cross_topk(vectors, t, d, len(payload), k, dtype) if top is None else top
 
 
@@ -513,7 +520,8 @@ def pairs_within(
     rows are compared once and returned once; count them beforehand if their
     number matters.
     """
-    d, opts = len(feature_cols), options or BlockOptions()
+    d = len(feature_cols)
+    opts = (options or BlockOptions()).for_length(d)
     _, vectors = _distinct_queries(left.select(*{*keep_cols, *feature_cols, *([apart_col] if apart_col else [])}), feature_cols, apart_col)
     t = _train_side(right, feature_cols, keep_cols, apart_col).distinct()
     sizes = [df.agg(F.count(F.lit(1)), F.max(_largest_abs(cols(d)))).first() for df, cols in ((vectors, query_names), (t, train_names))]

@@ -219,3 +219,9 @@ def test_training_rows_of_several_blocks_are_not_copied_to_all_queries(spark, mo
     cross = nearest_neighbors(table, table, ["a", "b"], ["id"], k=2, strategy="cross")
     assert sorted(out.collect()) == sorted(cross.collect())
     assert sum(met) < len(rows) ** 2 / 3
+
+
+def test_blocks_of_long_vectors_have_fewer_rows():
+    assert BlockOptions().for_length(27).max_block_rows == 200_000
+    assert BlockOptions().for_length(1024).max_block_rows * 1024 <= BlockOptions().max_block_values
+    assert BlockOptions(max_block_rows=9).for_length(4).max_block_rows == 9
