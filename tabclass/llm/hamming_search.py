@@ -11,7 +11,10 @@ smaller, so the result is exact.
 Equal codes are searched for once, and of the rows that share a code only the
 k + 1 smallest ids can matter, so a vector stored a million times costs no
 more than another.  Segments grow with the logarithm of the number of rows,
-which keeps the rows per segment value few.
+which keeps the rows per segment value few, and are equally wide: a short last
+one would have few values, each shared by a large part of all rows.  Once a
+query has enough neighbours, codes farther away than the last of them are
+dropped as soon as they are found.
 
 Ties go to the smaller id, and a row is not its own neighbour.  Null vectors
 and empty ones have no code: they are neither queries nor neighbours.  Null
@@ -31,6 +34,13 @@ from tabclass.sources.workspace import materialize
 
 NEIGHBORS = 10
 MIN_SEGMENT, MAX_SEGMENT = 8, 24
+TASKS_PER_CORE, ROWS_PER_TASK = 3, 50_000
+
+
+def segment_width(rows: int, elements: int) -> int:
+    """Bits of a segment, about the logarithm of the number of rows, that divide ``elements`` evenly."""
+    widest = max(MIN_SEGMENT, min(MAX_SEGMENT, rows.bit_length()))
+    return -(-elements // -(-elements // widest))
 
 
 def binary_codes(vectors: DataFrame, id_col: str, vector_col: str, segment_bits: int, elements: int) -> DataFrame:
@@ -71,23 +81,27 @@ def hamming_neighbors(vectors: DataFrame, is_query: Column, k: int = NEIGHBORS,
     spark = vectors.sparkSession
     rows, elements = vectors.agg(F.count(vector_col), F.coalesce(F.max(F.size(vector_col)), F.lit(0))).first()
     elements = max(elements, 1)
-    bits = min(elements, max(MIN_SEGMENT, min(MAX_SEGMENT, rows.bit_length())))
+    bits = segment_width(rows, elements)
     coded = materialize(binary_codes(vectors.withColumn(id_col, F.col(id_col).cast("long")), id_col, vector_col, bits, elements))
     smallest = Window.partitionBy("code").orderBy("id")
     first_ids = coded.distinct().withColumn("n", F.row_number().over(smallest)).where(F.col("n") <= k + 1)
     codes = materialize(first_ids.groupBy("code").agg(F.collect_list("id").alias("ids")))
-    index = _looked_up(codes, "code", "value")
+    # A few bytes of probes meet many rows, so a fixed number of parts, which isn't merged by size, keeps all cores busy.
+    place = ["length", "segment", "value"]
+    parts = max(TASKS_PER_CORE * spark.sparkContext.defaultParallelism, rows // ROWS_PER_TASK)
+    index = _looked_up(codes, "code", "value").repartition(parts, *place)
     asked = materialize(vectors.where(is_query).select(F.col(id_col).cast("long").alias("id")).join(coded, "id").distinct())
 
-    open_queries = asked.select(F.col("code").alias("query")).distinct()
+    open_queries = asked.select(F.col("code").alias("query"), F.lit(None).cast("int").alias("limit")).distinct()
     done, best = None, None
     for radius in range(bits + 1):
         masks = [(sum(1 << i for i in flipped),) for flipped in combinations(range(bits), radius)]
         # Fewer than three million masks, whatever the table and the radius.
         near = F.broadcast(spark.createDataFrame(masks, "mask int"))
         probes = _looked_up(open_queries, "query", "own").crossJoin(near)
-        probes = probes.select("query", "length", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
-        hits = probes.join(index, ["length", "segment", "value"]).select("query", _distance("query", "code").alias("distance"), "ids")
+        probes = probes.select("query", "limit", "length", "segment", F.col("own").bitwiseXOR(F.col("mask")).alias("value"))
+        hits = probes.repartition(parts, *place).join(index, place).select("query", "limit", _distance("query", "code").alias("distance"), "ids")
+        hits = hits.where(F.col("limit").isNull() | (F.col("distance") <= F.col("limit")))
         found = hits.select("query", "distance", F.explode("ids").alias("id"))
         found = (found if best is None else found.unionByName(best.join(open_queries, "query", "left_semi"))).distinct()
         best = materialize(_nearest(found, k + 1).drop("place"))
@@ -95,7 +109,8 @@ def hamming_neighbors(vectors: DataFrame, is_query: Column, k: int = NEIGHBORS,
         sure = reach.where((F.col("n") > k) & (F.col("last") < _segments("query") * (radius + 1)) | F.lit(radius == bits))
         finished = best.join(sure.select("query"), "query", "left_semi")
         done = finished if done is None else done.unionByName(finished)
-        open_queries = materialize(open_queries.join(sure, "query", "left_anti"))
+        limits = reach.select("query", F.when(F.col("n") > k, F.col("last")).alias("limit"))
+        open_queries = materialize(open_queries.select("query").join(sure, "query", "left_anti").join(limits, "query", "left"))
         if open_queries.isEmpty():
             break
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from tabclass.llm.hamming_search import hamming_neighbors
+from tabclass.llm.hamming_search import hamming_neighbors, segment_width
 from tabclass.llm.language_model import score_texts
 from tabclass.llm.packing import best_fit, pack_documents
 from tabclass.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces
@@ -109,6 +109,14 @@ def test_codes_are_compared_within_their_length(spark):
         assert [(r.distance, r.neighbor_id) for r in sorted(found, key=lambda r: r.rank) if r.query_id == q] == near
 
 
+@pytest.mark.parametrize("rows", [100, 50_000, 200_000, 1_200_000, 10**9])
+def test_no_code_segment_is_left_with_few_values(rows):
+    for elements in (64, 100, 768):
+        width = segment_width(rows, elements)
+        last = elements % width or width
+        assert last >= width / 2 and width <= 24
+
+
 def test_code_search_matches_brute_force(spark):
     draw = random.Random(6)
     vectors = {i: [draw.gauss(0, 1) for _ in range(20)] for i in range(150)}
