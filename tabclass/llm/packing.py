@@ -18,6 +18,8 @@ separate documents.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -35,28 +37,63 @@ END_ID = 1
 GROUP_PIECES = 20_000
 CACHED_WORDS = 1_500_000
 
+# Letters A-Z, then marks that are neither letters, digits nor blanks.
+PLAIN_WORD = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
+
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PLACED = f"{PIECES}, sequence_id long, offset long"
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder:
     """Token ids of whole texts, with the ids of each blank-separated word remembered.
 
     The tokenizer treats such words independently of their neighbours, so a
     text's ids are those of its words in a row.  Texts that spell out a
     special token, which may span words, go to the tokenizer whole.
+
+    Where the tokenizer lower-cases words and parts letters from marks, plain
+    English words need neither step: their letters go straight to its model, once
+    for all the ways in which they are capitalised or followed by marks.
     """
 
     def __init__(self, path: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self._tokenizer = Tokenizer.from_file(path)
         self._special = [t.content for t in self._tokenizer.get_added_tokens_decoder().values()]
+        self._model = self._tokenizer.model if self._parts_plain_words() else None
         self._limit = cached_words
         self._words: dict[str, bytes] = {}
 
+    def _parts_plain_words(self) -> bool:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None:
+            return False
+        letters, marks = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz", "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
+        return [piece for piece, _ in splitter.pre_tokenize_str(normalizer.normalize_str(letters + marks))] == [letters.lower(), marks]
+
     def _ids(self, texts: list[str]) -> list[bytes]:
         encoded = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in encoded]
+        return [_packed(e.ids) for e in encoded]
+
+    def _learn(self, words: set[str]) -> None:
+        """Remember the ids of new words."""
+        known, others = self._words, []
+        for word in words:
+            plain = self._model and PLAIN_WORD.fullmatch(word)
+            if not plain:
+                others.append(word)
+                continue
+            letters, marks = plain[1].lower(), plain[2]
+            if letters not in known:
+                known[letters] = _packed([t.id for t in self._model.tokenize(letters)])
+            if marks and marks not in known:
+                known[marks] = self._ids([marks])[0]
+            known[word] = known[letters] + known[marks] if marks else known[letters]
+        known.update(zip(others, self._ids(others), strict=True))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -65,8 +102,7 @@ class WordEncoder:
         new = words.difference(self._words)
         if len(self._words) + len(new) > self._limit:
             self._words, new = {}, words
-        new = list(new)
-        self._words.update(zip(new, self._ids(new), strict=True))
+        self._learn(new)
         ids_of = self._words.__getitem__
         return [self._ids([t])[0] if s is None else b"".join(map(ids_of, s)) for t, s in zip(texts, split, strict=True)]
 

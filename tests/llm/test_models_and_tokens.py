@@ -14,7 +14,7 @@ from tokenizers import Tokenizer
 
 from tabclass.llm.hamming_search import hamming_neighbors, segment_width
 from tabclass.llm.language_model import score_texts
-from tabclass.llm.packing import best_fit, pack_documents
+from tabclass.llm.packing import WordEncoder, best_fit, pack_documents
 from tabclass.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces
 from tabclass.llm.quotation import rebuild_conversations
 
@@ -57,6 +57,17 @@ def test_best_fit_takes_the_tightest_room():
     assert (sequences, offsets) == ([0, 1, 1, 0, 2], [0, 0, 6, 7, 0])
 
 
+@needs_vocabularies
+def test_remembered_words_have_the_ids_of_the_library():
+    path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
+    texts = ["Plain PLAIN plain. plain, plain!? (plain) Don't 's It's' a_b x2 &&& end...' word\\ ÄB. ab\u0331 A\u030a.", *filter(None, ODD_TEXTS)]
+    library, encoder = Tokenizer.from_file(path), WordEncoder(path)
+    for text, ids in zip(texts, encoder.encode(texts), strict=True):
+        assert list(memoryview(ids).cast("I")) == library.encode(text, add_special_tokens=False).ids
+    capitals = set(encoder._words) & {"Plain", "PLAIN", "plain."}
+    assert len(capitals) == 3 and encoder._words["Plain"] is encoder._words["plain"]
+
+
 @needs_vocabularies
 def test_packing_places_every_id_once(spark):
     path = os.path.join(VOCABULARIES, "word_bpe_49k.json")
