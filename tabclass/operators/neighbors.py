@@ -13,7 +13,8 @@ pair that isn't a result ever becomes a row.
 Training rows that fill several blocks are dealt into cells of space instead
 (``functions.cells``).  A query first meets its own cell, and then only those
 that may hold a row nearer than the k-th neighbour found there.  So neither
-side is copied to every block of the other.
+side is copied to every block of the other.  Queries that visit many cells take
+turns, so that what a search shuffles at once grows no faster than its input.
 
 ``strategy="cross"`` joins every query with every training row instead.  It is
 meant for tiny inputs and as the baseline that the search is tested against.
@@ -37,7 +38,7 @@ from __future__ import annotations
 
 import math
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from functools import reduce
@@ -51,10 +52,13 @@ from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 from tabclass.functions.distance import squared_distance
 from tabclass.functions.blocks import GROUP, LIMIT, nearest_of_block, pairs_of_block, payload_names, query_names, train_names
 from tabclass.functions.cells import Cells, fit_cells
-from tabclass.sources.workspace import materialize, storage_root, work_path
+from tabclass.sources.tables import union_all
+from tabclass.sources.workspace import free_shuffles, materialize, storage_root, work_path
 
 # Rows that the cells are fitted on, for each cell and at most in all.
 SAMPLE_PER_CELL, SAMPLE_ROWS = 500, 100_000
+# Copies of queries that are sent to cells at once, for each row of either side.
+COPIES_AT_ONCE = 1.5
 
 
 @dataclass(frozen=True)
@@ -108,7 +112,7 @@ def _distinct_queries(queries: DataFrame, feature_cols: Sequence[str], apart_col
         *_group(apart_col),
     )
     vectors = renamed.select(*names, *([GROUP] if apart_col else [])).distinct()
-    return renamed, vectors.withColumn("_qid", F.monotonically_increasing_id()).checkpoint()
+    return renamed, materialize(vectors.withColumn("_qid", F.monotonically_increasing_id()))
 
 
 def _train_side(train: DataFrame, feature_cols: Sequence[str], payload: Sequence[str], apart_col: str | None) -> DataFrame:
@@ -233,6 +237,23 @@ def _cell_pairs(queries: DataFrame, train: DataFrame, opts: BlockOptions):
     return next(sides).cogroup(next(sides))
 
 
+def _visit_cells(queries: DataFrame, train: DataFrame, rows: int, task: Callable, schema: StructType, opts: BlockOptions) -> DataFrame:
+    """What ``task`` finds for queries in the training rows of all their ``_cells``.
+
+    The queries take turns, and the shuffle files of one turn are deleted before the next.
+    """
+    size = queries.agg(F.count(F.lit(1)).alias("n"), F.sum(F.size("_cells")).alias("copies")).first()
+    turns = max(1, math.ceil((size["copies"] or 0) / (COPIES_AT_ONCE * (size["n"] + rows))))
+    found = []
+    for turn in range(turns):
+        if turns > 1:
+            free_shuffles(queries.sparkSession)
+        own = queries.where(F.pmod(F.xxhash64(F.lit("turn"), "_qid"), F.lit(turns)) == turn)
+        sent = own.withColumn("_cell", F.explode("_cells")).drop("_cells")
+        found.append(materialize(_cell_pairs(sent, train, opts).applyInPandas(task, schema)))
+    return union_all(found)
+
+
 def _celled_topk(vectors: DataFrame, train: DataFrame, rows: int, d: int, n_payload: int, k: int, dtype: str, mode: str, opts: BlockOptions) -> DataFrame:
     cells = _fit_cells(train, d, rows, opts)
     task, schema = nearest_of_block(k, n_payload, d, mode), _found_schema(train, n_payload, mode)
@@ -244,8 +265,8 @@ def _celled_topk(vectors: DataFrame, train: DataFrame, rows: int, d: int, n_payl
     reach = _merged(at_home, n_payload, k, dtype).where(F.col("_rank") == k).select("_qid", F.col("_dist").cast("double").alias(LIMIT))
     limited = queries.join(reach, "_qid", "left").withColumn(LIMIT, F.coalesce(LIMIT, F.lit(math.inf)))
     others = F.array_except(_cells_within(cells, query_names(d), F.col(LIMIT)), F.array("_cell"))
-    sent = materialize(limited.withColumn("_cells", others)).withColumn("_cell", F.explode("_cells")).drop("_cells")
-    return _merged(at_home.unionByName(_cell_pairs(sent, known, opts).applyInPandas(task, schema)), n_payload, k, dtype)
+    elsewhere = _visit_cells(materialize(limited.withColumn("_cells", others)), known, rows, task, schema, opts)
+    return _merged(at_home.unionByName(elsewhere), n_payload, k, dtype)
 
 
 def _blocked_topk(
@@ -528,15 +549,15 @@ def pairs_within(
     kept = [StructField(f"{prefixes[1]}{c}", right.schema[c].dataType, True) for c in keep_cols]
     schema = StructType([StructField("_qid", LongType(), False), *kept, StructField(distance_col, LongType(), True)])
     mode = _mode("bigint", d, *(s[1] for s in sizes))
+    task = pairs_of_block(limit, len(keep_cols), d, mode, schema.names)
 
     if sizes[1][0] > opts.max_block_rows:
         cells = _fit_cells(t, d, sizes[1][0], opts)
         near = vectors.withColumn("_cells", _cells_within(cells, query_names(d), F.lit(limit)))
-        sent = materialize(near).withColumn("_cell", F.explode("_cells")).drop("_cells")
-        blocks = _cell_pairs(sent, materialize(t.withColumn("_cell", _cell_of(cells, train_names(d)))), opts)
+        known = materialize(t.withColumn("_cell", _cell_of(cells, train_names(d))))
+        found = _visit_cells(materialize(near), known, sizes[1][0], task, schema, opts)
     else:
         counts = _block_counts(max(sizes[0][0], 1), max(sizes[1][0], 1), left.sparkSession.sparkContext.defaultParallelism, opts)
-        blocks = _block_pairs(vectors, t, counts, opts)
-    found = blocks.applyInPandas(pairs_of_block(limit, len(keep_cols), d, mode, schema.names), schema)
+        found = _block_pairs(vectors, t, counts, opts).applyInPandas(task, schema)
     mine = left.select(*[F.col(c).alias(f"{prefixes[0]}{c}") for c in keep_cols], *[F.col(f).alias(q) for f, q in zip(feature_cols, query_names(d))], *_group(apart_col))
     return _per_row(mine.distinct(), vectors, found, d).drop(*query_names(d))

@@ -225,3 +225,18 @@ def test_blocks_of_long_vectors_have_fewer_rows():
     assert BlockOptions().for_length(27).max_block_rows == 200_000
     assert BlockOptions().for_length(1024).max_block_rows * 1024 <= BlockOptions().max_block_values
     assert BlockOptions(max_block_rows=9).for_length(4).max_block_rows == 9
+
+
+def test_queries_that_visit_many_cells_take_turns(spark, monkeypatch):
+    points = np.random.default_rng(5).integers(0, 9, size=(400, 6))
+    table = spark.createDataFrame([(i, *map(int, p)) for i, p in enumerate(points)], "id long, a int, b int, c int, d int, e int, f int")
+    sent, pairs = [], neighbors._cell_pairs
+    monkeypatch.setattr(neighbors, "_cell_pairs", lambda queries, *rest: sent.append(queries.count()) or pairs(queries, *rest))
+    features = list("abcdef")
+    found, expected = (
+        nearest_neighbors(table, table, features, ["id"], k=3, strategy=strategy, options=BlockOptions(max_block_rows=50))
+        for strategy in ("blocked", "cross")
+    )
+    assert sorted(found.collect()) == sorted(expected.collect())
+    # Each query visits several of 16 cells; what is sent at once stays near the number of rows.
+    assert sum(sent) > 1600 and max(sent) < 1600
