@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabclass import presets
+from tabclass.operators import upsert
 from tabclass.operators.prepare import prepare
 from tabclass.operators.upsert import merge_batch
 from tabclass.plans import knn, preparation, predictions, scouting, splitting, trees
@@ -104,6 +105,18 @@ def test_merge_order_and_replays_do_not_matter(spark, small_dir):
     assert merged((late, early, late), ["fifa_version", "fifa_update"]) == first
 
 
+def test_a_merge_of_more_rows_takes_more_tasks(spark, monkeypatch):
+    rows = spark.range(1000).selectExpr("id AS k", "id % 2 AS part", "timestamp_seconds(id) AS t", "id AS v")
+    tasks, store = [], upsert.materialize
+    monkeypatch.setattr(upsert, "ROWS_PER_TASK", 50, raising=False)
+    monkeypatch.setattr(upsert, "materialize", lambda df: tasks.append(df.rdd.getNumPartitions()) or store(df))
+    path = os.path.join(tempfile.mkdtemp(prefix="keyed-"), "t")
+    for _ in range(2):
+        merge_batch(spark, path, rows, ["k", "part"], "t", ["v"], ["part"])
+    assert tasks == [20, 40]
+    assert Counter(map(tuple, spark.read.parquet(path).select(*rows.columns).collect())) == Counter(map(tuple, rows.collect()))
+
+
 def test_split_sizes_read_one_split(spark, small_dir):
     path = splitting.store_splits(spark, small_dir, os.path.join(tempfile.mkdtemp(prefix="splits-"), "s"))
     both = {(r["split"], r["label_position"]): r["rows"] for r in splitting.split_sizes(spark, path).collect()}
