@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.ml import Pipeline
 
+from tabclass.functions.blocks import Packing
 from tabclass.functions.cells import fit_cells
 from tabclass.functions.nearest import Search, nearest_rows, rows_within
 from tabclass.operators import neighbors
@@ -240,3 +241,26 @@ def test_queries_that_visit_many_cells_take_turns(spark, monkeypatch):
     assert sorted(found.collect()) == sorted(expected.collect())
     # Each query visits several of 16 cells; what is sent at once stays near the number of rows.
     assert sum(sent) > 1600 and max(sent) < 1600
+
+
+@pytest.mark.parametrize("largest", [0, 1, 99, 2**15, 2**25])
+def test_packed_vectors_come_back_whole(spark, largest):
+    entries = np.random.default_rng(3).integers(-largest, largest, size=(50, 27), endpoint=True)
+    names = neighbors.query_names(27)
+    table = spark.createDataFrame(entries.tolist(), ", ".join(f"{n} int" for n in names))
+    packing = Packing(27, largest)
+    packed = neighbors._packed(table, neighbors.query_names, packing)
+    assert len(packed.columns) < 27
+    words = np.array([list(r) for r in packed.collect()], np.int64)
+    assert (packing.unpack(words, np.float64) == entries).all()
+
+
+def test_ratings_are_shuffled_in_few_columns(spark, monkeypatch):
+    rows = np.random.default_rng(4).integers(0, 99, size=(60, 27)).tolist()
+    features = [f"f{i}" for i in range(27)]
+    table = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], ", ".join(["id long", *(f"{f} int" for f in features)]))
+    sent, pairs = [], neighbors._block_pairs
+    monkeypatch.setattr(neighbors, "_block_pairs", lambda queries, train, *rest: sent.extend([queries, train]) or pairs(queries, train, *rest))
+    found, expected = (nearest_neighbors(table, table, features, ["id"], k=2, strategy=s) for s in ("blocked", "cross"))
+    assert sorted(found.collect()) == sorted(expected.collect())
+    assert all(len(side.columns) < 10 for side in sent)
